@@ -7,8 +7,11 @@ columns); bodies that use them are prefixed with it by :func:`load`.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_USES_CLEAN = re.compile(r"\b(FROM|JOIN)\s+(t|clean)\b", re.IGNORECASE)
+
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
@@ -21,14 +24,15 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    """Complete SQL for one query."""
+    """Complete SQL for one query, with the clean-trips CTE prefixed when the body uses it."""
     body = _read(name).strip()
-    if body.upper().startswith("WITH ") or "FROM t" in body or "FROM clean" in body or "JOIN clean" in body \
-            or "JOIN t " in body:
-        cte = _read("clean_trips_cte")
-        lines = [ln for ln in cte.splitlines() if not ln.startswith("--")]
-        cte_body = "\n".join(lines)
-        if body.upper().startswith("WITH "):
-            return f"WITH {cte_body},\n{body[5:]}"
-        return f"WITH {cte_body}\n{body}"
-    return body
+    if not _USES_CLEAN.search(body):
+        return body
+    cte = "\n".join(ln for ln in _read("clean_trips_cte").splitlines() if not ln.startswith("--"))
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
+    head = "\n".join(comments + [""]) if comments else ""
+    if rest.upper().startswith("WITH "):
+        return f"{head}WITH {cte},\n{rest[5:]}"
+    return f"{head}WITH {cte}\n{rest}"
