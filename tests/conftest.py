@@ -5,6 +5,7 @@ The folder that holds sf0.001, sf0.01, sf0.1 and odd comes from ``TEST_DATA_DIR`
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -74,7 +75,9 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -350,3 +350,34 @@ def borough_destinations(trips: DataFrame, members: DataFrame, by_hour: bool = F
     out_keys = ["borough"] + (["pickup_hour"] if by_hour else []) + ["dropoff_location_id"] + list(by)
     return (flows.join(pairs, "pickup_location_id")
             .groupBy(*out_keys).agg(F.sum("trips").alias("trips")))
+
+
+# ---- approximate statistics for very large inputs ----------------------------------------------
+
+QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.99)
+
+
+def approx_trip_quantiles_by_year(trips: DataFrame, probabilities: Sequence[float] = QUANTILE_PROBABILITIES,
+                                  accuracy: int = 10000, by: Sequence[str] = ()) -> DataFrame:
+    """Approximate quantiles of duration (s), distance and total per year, one sketch each.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error about 1 / accuracy),
+    merged map-side, so no group's values are ever gathered in one place.
+    """
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    measures = {"duration_s": C.duration_seconds().cast("double"),
+                "trip_distance": F.col("trip_distance"),
+                "total_amount": F.col("total_amount")}
+    agg = trips.groupBy(C.pickup_year().alias("year"), *by).agg(
+        *[F.percentile_approx(expr, probs, accuracy).alias(name) for name, expr in measures.items()])
+    stacked = agg.select("year", *by, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(name).alias("values")) for name in measures])))
+    return stacked.select("year", *by, "measure", F.posexplode("values").alias("i", "value")).select(
+        "year", *by, "measure", F.element_at(probs, F.col("i") + 1).alias("p"), F.col("value").cast("double"))
+
+
+def approx_distinct_routes_by_month(trips: DataFrame, rsd: float = 0.01, by: Sequence[str] = ()) -> DataFrame:
+    """Approximate distinct (pickup, dropoff) zone pairs per month with a HyperLogLog++ sketch."""
+    route = F.col("pickup_location_id").cast("bigint") * F.lit(1 << 20) + F.col("dropoff_location_id")
+    return (trips.groupBy(C.pickup_year().alias("year"), F.month("pickup_datetime").alias("month"), *by)
+            .agg(F.approx_count_distinct(route, rsd).cast("double").alias("routes")))
