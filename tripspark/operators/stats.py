@@ -198,9 +198,7 @@ def _unpivot_measures(agg: DataFrame, names: Sequence[str], value_cols: Sequence
         parts.append(f"'{n}'")
         parts.extend(f"`{n}__{v}`" for v in value_cols)
     out_cols = ", ".join(["measure", *value_cols])
-    keep = ", ".join(f"`{b}`" for b in by)
-    prefix = f"{keep}, " if keep else ""
-    return agg.selectExpr(f"{prefix}stack({len(names)}, {', '.join(parts)}) as ({out_cols})")
+    return agg.selectExpr(*[f"`{b}`" for b in by], f"stack({len(names)}, {', '.join(parts)}) as ({out_cols})")
 
 
 def column_mean(trips: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
