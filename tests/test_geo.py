@@ -101,9 +101,22 @@ def test_grid_agrees_with_exact_away_from_borders(spark, scratch):
     cells = spark.read.parquet(f"{index.path}/cells")
     # tile centres of a 50 x 50 grid over (0..100): centre of tile (i, j) is (2i + 1, 2j + 1)
     labels = {(r["tile_x"], r["tile_y"]): r["location_id"] for r in cells.collect()}
-    for (i, j), zone in labels.items():
-        assert zone == brute_force_zone(rows, 2 * i + 1, 2 * j + 1)
-    assert (5, 5) not in labels or labels[(5, 5)] != -1
+    for i in range(50):
+        for j in range(50):
+            assert labels.get((i, j), -1) == brute_force_zone(rows, 2 * i + 1, 2 * j + 1), (i, j)
+
+
+def test_scanline_index_matches_exact_join_on_zone_map(spark, small_dir):
+    vertices = spark.read.parquet(f"{small_dir}/zone_vertices.parquet")
+    ext = geo.zone_extent(vertices)
+    n = 120
+    index = {r["tile_id"]: r["location_id"] for r in geo.build_tile_index(spark, vertices, n).collect()}
+    cells = spark.range(n * n).select(
+        F.col("id").alias("tile_id"),
+        (F.lit(ext.min_x) + (F.col("id") % n + 0.5) * (ext.width / n)).alias("x"),
+        (F.lit(ext.min_y) + ((F.col("id") / n).cast("int") + 0.5) * (ext.height / n)).alias("y"))
+    exact = {r["tile_id"]: r["location_id"] for r in geo.assign_zone_exact(cells, vertices).collect()}
+    assert all(index.get(t, -1) == z for t, z in exact.items())
 
 
 def test_grid_assignment_on_coordinates(spark, small_dir, scratch):

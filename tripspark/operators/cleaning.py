@@ -7,13 +7,11 @@ the timestamp, not as ``year(...)``, so they push down too). Cleaning never dedu
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.functions.columns import duration_minutes
 from tripspark.schema import CLEAN_COLUMNS, COMMON_FIELDS, DROPPED_BY_CLEANING
 
 # Pickup zones of the two New York City airports in the zone map.
@@ -50,63 +48,78 @@ class CleaningBounds:
 DEFAULT_BOUNDS = CleaningBounds()
 
 
-def _year_range(c: str, first: int, last: int) -> Column:
-    lo = F.lit(dt.datetime(first, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime(last + 1, 1, 1)).cast("timestamp_ntz")
-    return (F.col(c) >= lo) & (F.col(c) < hi)
+def _year_range(c: str, first: int, last: int) -> str:
+    return (f"({c} >= TIMESTAMP_NTZ '{first:04d}-01-01 00:00:00' "
+            f"AND {c} < TIMESTAMP_NTZ '{last + 1:04d}-01-01 00:00:00')")
 
 
-def completeness_rules() -> list[tuple[str, Column]]:
+def _literal(v) -> str:
+    return f"{float(v)!r}D" if isinstance(v, float) else str(int(v))
+
+
+def _between(c: str, lo, hi) -> str:
+    return f"({c} BETWEEN {_literal(lo)} AND {_literal(hi)})"
+
+
+# Clock-minute duration: each end truncated to its minute, then subtracted.
+_DURATION_MINUTES_SQL = ("(floor(unix_timestamp(dropoff_datetime) / 60) "
+                         "- floor(unix_timestamp(pickup_datetime) / 60))")
+
+
+def completeness_rules() -> list[tuple[str, str]]:
     """No null (or NaN) in any column that cleaning keeps."""
     rules = []
     for name, dtype in COMMON_FIELDS:
         if name in DROPPED_BY_CLEANING:
             continue
-        pred = F.col(name).isNotNull()
+        pred = f"{name} IS NOT NULL"
         if dtype.typeName() == "double":
-            pred = pred & ~F.isnan(name)
-        rules.append((f"{name}_present", pred))
+            pred += f" AND NOT isnan({name})"
+        rules.append((f"{name}_present", f"({pred})"))
     return rules
 
 
-def domain_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, Column]]:
+def domain_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, str]]:
     """Company, zone and code domains."""
+    companies = ", ".join(f"'{c}'" for c in b.companies)
     return [
-        ("company_known", F.col("taxi_company").isin(*b.companies)),
-        ("pickup_zone_known", F.col("pickup_location_id").between(*b.zones)),
-        ("dropoff_zone_known", F.col("dropoff_location_id").between(*b.zones)),
-        ("ratecode_known", F.col("ratecode_id").between(*b.codes)),
-        ("payment_known", F.col("payment_type").between(*b.codes)),
+        ("company_known", f"(taxi_company IN ({companies}))"),
+        ("pickup_zone_known", _between("pickup_location_id", *b.zones)),
+        ("dropoff_zone_known", _between("dropoff_location_id", *b.zones)),
+        ("ratecode_known", _between("ratecode_id", *b.codes)),
+        ("payment_known", _between("payment_type", *b.codes)),
     ]
 
 
-def time_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, Column]]:
+def time_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, str]]:
     """Both ends inside the study years; clock-minute duration within bounds."""
     return [
         ("pickup_in_period", _year_range("pickup_datetime", *b.years)),
         ("dropoff_in_period", _year_range("dropoff_datetime", *b.years)),
-        ("duration_in_bounds", duration_minutes().between(*b.duration_minutes)),
+        ("duration_in_bounds", _between(_DURATION_MINUTES_SQL, *b.duration_minutes)),
     ]
 
 
-def value_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, Column]]:
+def value_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, str]]:
     """Inclusive value ranges of party size, miles and money."""
-    rules = [("passengers_in_bounds", F.col("passenger_count").between(*b.passenger_count))]
-    rules += [(f"{c}_in_bounds", F.col(c).between(lo, hi)) for c, (lo, hi) in b.ranges.items()]
+    rules = [("passengers_in_bounds", _between("passenger_count", *b.passenger_count))]
+    rules += [(f"{c}_in_bounds", _between(c, float(lo), float(hi))) for c, (lo, hi) in b.ranges.items()]
     return rules
 
 
-def cleaning_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, Column]]:
-    """Every rule, named, in the order they are documented."""
+def cleaning_rules(b: CleaningBounds = DEFAULT_BOUNDS) -> list[tuple[str, str]]:
+    """Every rule as (name, SQL predicate), in the order they are documented."""
     return completeness_rules() + domain_rules(b) + time_rules(b) + value_rules(b)
 
 
+def clean_predicate(b: CleaningBounds = DEFAULT_BOUNDS) -> Column:
+    """The conjunction of all rules, parsed once (null when a compared value is null)."""
+    return F.expr(" AND ".join(sql for _, sql in cleaning_rules(b)))
+
+
 def is_clean(b: CleaningBounds = DEFAULT_BOUNDS) -> Column:
     """One boolean Column that is true exactly for clean trips (never null)."""
-    pred = None
-    for _, rule in cleaning_rules(b):
-        pred = rule if pred is None else pred & rule
-    return F.coalesce(pred, F.lit(False))
+    return F.coalesce(clean_predicate(b), F.lit(False))
 
 
 def drop_incomplete(trips: DataFrame) -> DataFrame:
@@ -116,10 +129,7 @@ def drop_incomplete(trips: DataFrame) -> DataFrame:
 
 def clean_trips(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Keep the trips that pass every rule, without the vendor and flag columns."""
-    pred = None
-    for _, rule in cleaning_rules(b):
-        pred = rule if pred is None else pred & rule
-    return trips.where(pred).select(*CLEAN_COLUMNS)
+    return trips.where(clean_predicate(b)).select(*CLEAN_COLUMNS)
 
 
 def cleaning_audit(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -134,7 +144,7 @@ def cleaning_audit(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> Data
 def rule_rejections(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
     """How many rows each rule rejects on its own, in one scan (rules overlap)."""
     rules = cleaning_rules(b)
-    agg = trips.agg(*[F.count_if(~F.coalesce(p, F.lit(False))).alias(n) for n, p in rules])
+    agg = trips.agg(*[F.count_if(~F.coalesce(F.expr(p), F.lit(False))).alias(n) for n, p in rules])
     stack = ", ".join(f"'{n}', `{n}`" for n, _ in rules)
     return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, rejected)")
 

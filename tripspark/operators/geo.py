@@ -257,19 +257,48 @@ def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFA
     """Label each of tiles x tiles cells with the zone holding its centre (lowest id on ties).
 
     Returns (tile_id, tile_x, tile_y, location_id) for cells inside some zone; a missing cell
-    means -1. The work is a Spark range of cell centres run through :func:`assign_zone_exact`.
+    means -1. This is a scanline fill: every edge is intersected with the horizontal centre
+    line of each cell row it spans; per (zone, row) the sorted crossings pair up into the
+    intervals where the even-odd rule puts the line inside the zone, and each interval
+    expands to the cells whose centres it covers. The work grows with the number of cells and
+    crossings, never with cells times edges. ``search_tiles`` is unused and kept for callers
+    that pass it.
     """
     ext = zone_extent(vertices)
     w = ext.width / tiles
     h = ext.height / tiles
-    cells = spark.range(tiles * tiles).select(
-        F.col("id").cast("int").alias("tile_id"),
-        (F.col("id") % tiles).cast("int").alias("tile_x"),
-        (F.col("id") / tiles).cast("int").alias("tile_y"))
-    cells = cells.select("*", (F.lit(ext.min_x) + (F.col("tile_x") + 0.5) * w).alias("cx"),
-                         (F.lit(ext.min_y) + (F.col("tile_y") + 0.5) * h).alias("cy"))
-    labelled = assign_zone_exact(cells, vertices, "cx", "cy", "location_id", search_tiles, ext)
-    return labelled.where(F.col("location_id") >= 0).select("tile_id", "tile_x", "tile_y", "location_id")
+    edges = zone_edges(vertices).where(F.col("y1") != F.col("y2"))
+
+    # rows j whose centre line y_j = min_y + (j + 0.5) h satisfies lo <= y_j < hi (half-open span)
+    def first_row(v):
+        return F.greatest(F.ceil((v - F.lit(ext.min_y)) / F.lit(h) - F.lit(0.5)).cast("int"), F.lit(0))
+
+    def last_row(v):
+        return F.least((F.ceil((v - F.lit(ext.min_y)) / F.lit(h) - F.lit(0.5)) - 1).cast("int"), F.lit(tiles - 1))
+
+    lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
+    spans = edges.select("location_id", "x1", "y1", "x2", "y2",
+                         first_row(lo_y).alias("r0"), last_row(hi_y).alias("r1")).where(F.col("r0") <= F.col("r1"))
+    rows = spans.select("location_id", "x1", "y1", "x2", "y2", F.explode(F.sequence("r0", "r1")).alias("tile_y"))
+    yc = F.lit(ext.min_y) + (F.col("tile_y") + F.lit(0.5)) * F.lit(h)
+    crossings = rows.select("location_id", "tile_y",
+                            (F.col("x1") + (yc - F.col("y1")) * (F.col("x2") - F.col("x1"))
+                             / (F.col("y2") - F.col("y1"))).alias("x"))
+    per_row = crossings.groupBy("location_id", "tile_y").agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    pairs = per_row.select("location_id", "tile_y", F.explode(F.transform(
+        F.sequence(F.lit(0), (F.size("xs") / 2).cast("int") - 1),
+        lambda k: F.struct(F.element_at("xs", k * 2 + 1).alias("a"), F.element_at("xs", k * 2 + 2).alias("b")))
+    ).alias("iv"))
+    # cells i whose centre c_i = min_x + (i + 0.5) w satisfies a <= c_i < b
+    first_cell = F.greatest(F.ceil((F.col("iv.a") - F.lit(ext.min_x)) / F.lit(w) - F.lit(0.5)).cast("int"), F.lit(0))
+    last_cell = F.least((F.ceil((F.col("iv.b") - F.lit(ext.min_x)) / F.lit(w) - F.lit(0.5)) - 1).cast("int"),
+                        F.lit(tiles - 1))
+    runs = pairs.select("location_id", "tile_y", first_cell.alias("c0"), last_cell.alias("c1")).where(
+        F.col("c0") <= F.col("c1"))
+    cells = runs.select("location_id", "tile_y", F.explode(F.sequence("c0", "c1")).alias("tile_x"))
+    return (cells.groupBy("tile_y", "tile_x").agg(F.min("location_id").alias("location_id"))
+            .select((F.col("tile_y") * F.lit(tiles) + F.col("tile_x")).alias("tile_id"), "tile_x", "tile_y",
+                    "location_id"))
 
 
 def save_tile_index(spark: SparkSession, vertices: DataFrame, path: str, tiles: int = DEFAULT_INDEX_TILES,
