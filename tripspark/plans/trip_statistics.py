@@ -177,3 +177,10 @@ def trip_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         C.pickup_year().alias("year"),
         F.month("pickup_datetime").alias("month"),
     )
+
+
+def cleaning_rule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many common trips each cleaning rule rejects on its own (rules overlap), one scan."""
+    from tripspark.operators.cleaning import rule_rejections
+
+    return rule_rejections(read_common_trips(spark, data_dir))

@@ -86,3 +86,8 @@ def approx_trip_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFra
 def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct origin-destination pairs used each month."""
     return stats.approx_distinct_routes_by_month(clean_trip_rows(spark, data_dir))
+
+
+def daily_trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride-hail trips per (year, day of year, parent service), all locations summed."""
+    return timeline.daily_trips_by_service(read_daily_service(spark, data_dir))
