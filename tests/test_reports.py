@@ -31,3 +31,17 @@ def test_airport_report(spark, small_dir, scratch):
     summary = {r["statistic"]: r for r in reports.airport_report(spark, small_dir, f"{scratch}/a").collect()}
     assert summary["trips_by_airport"]["rows"] == 4
     assert "airport_trips_by_hour" in summary
+
+
+def test_shared_counts_equal_separate_statistics(spark, odd_dir):
+    from tripspark.operators import stats
+
+    trips = clean_trip_rows(spark, odd_dir).withColumn("cluster", F.col("passenger_count") % 3)
+    for by in ((), ("cluster",)):
+        combined, plan = stats.shared_counts(trips, stats.shareable_counts(), by)
+        split = stats.split_shared_counts(combined, plan, by)
+        assert set(split) == set(stats.shareable_counts())
+        for name, df in split.items():
+            separate = stats.compute(trips, name, by)
+            assert df.columns == separate.columns, name
+            assert sorted(map(tuple, df.collect())) == sorted(map(tuple, separate.collect())), name

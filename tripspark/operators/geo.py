@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -218,7 +219,12 @@ def _containing_zone(x: Column, y: Column) -> Column:
 
 
 def _broadcast_if_bounded(tiles_df: DataFrame) -> DataFrame:
-    """Broadcast the search table only when its edge entries are under the fixed cap."""
+    """Broadcast the search table only when its edge entries are under the fixed cap.
+
+    The table is built from the zone map alone (a few thousand rows), so it is persisted once:
+    the size check and the join then share one build.
+    """
+    tiles_df = tiles_df.persist(StorageLevel.MEMORY_AND_DISK)
     entries = tiles_df.agg(F.sum(F.size("__edges"))).first()[0] or 0
     return F.broadcast(tiles_df) if entries <= MAX_BROADCAST_EDGE_ENTRIES else tiles_df
 
@@ -250,6 +256,7 @@ class TileIndex:
     path: str
     extent: Extent
     tiles: int
+    cells: int = -1
 
 
 def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFAULT_INDEX_TILES,
@@ -303,19 +310,21 @@ def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFA
 
 def save_tile_index(spark: SparkSession, vertices: DataFrame, path: str, tiles: int = DEFAULT_INDEX_TILES,
                     overwrite: bool = False) -> TileIndex:
-    """Build and store the index as Parquet, with its grid in a one-row side table."""
+    """Build and store the index as Parquet, with its grid and cell count in a one-row side table."""
     ext = zone_extent(vertices)
     mode = "overwrite" if overwrite else "errorifexists"
     build_tile_index(spark, vertices, tiles).coalesce(4).write.mode(mode).parquet(f"{path}/cells")
-    spark.createDataFrame([(tiles, ext.min_x, ext.max_x, ext.min_y, ext.max_y)],
-                          "tiles int, min_x double, max_x double, min_y double, max_y double") \
+    cells = spark.read.parquet(f"{path}/cells").count()
+    spark.createDataFrame([(tiles, ext.min_x, ext.max_x, ext.min_y, ext.max_y, cells)],
+                          "tiles int, min_x double, max_x double, min_y double, max_y double, cells bigint") \
         .coalesce(1).write.mode(mode).parquet(f"{path}/grid")
-    return TileIndex(path, ext, tiles)
+    return TileIndex(path, ext, tiles, cells)
 
 
 def load_tile_index(spark: SparkSession, path: str) -> TileIndex:
     row = spark.read.parquet(f"{path}/grid").first()
-    return TileIndex(path, Extent(row["min_x"], row["max_x"], row["min_y"], row["max_y"]), int(row["tiles"]))
+    return TileIndex(path, Extent(row["min_x"], row["max_x"], row["min_y"], row["max_y"]), int(row["tiles"]),
+                     int(row["cells"]))
 
 
 def assign_zone_grid(df: DataFrame, index: TileIndex, lon: str, lat: str, out: str) -> DataFrame:
@@ -327,7 +336,7 @@ def assign_zone_grid(df: DataFrame, index: TileIndex, lon: str, lat: str, out: s
     spark = df.sparkSession
     cells = spark.read.parquet(f"{index.path}/cells").select(
         F.col("tile_id").alias(f"__{out}_tile"), F.col("location_id").alias(f"__{out}_zone"))
-    n_cells = cells.count()
+    n_cells = index.cells if index.cells >= 0 else cells.count()
     side = F.broadcast(cells) if n_cells <= MAX_BROADCAST_INDEX_ROWS else cells
     x, y = projected_xy(lon, lat)
     ext, n = index.extent, index.tiles

@@ -77,10 +77,17 @@ def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def fit_segments(trips: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                  train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = 42) -> PipelineModel:
-    """Fit the feature stages and k-means on a seeded sample of the trips."""
-    sample = sample_trips(trips, train_fraction, seed)
-    kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
-    return Pipeline(stages=[*feature_stages(), kmeans]).fit(sample)
+    """Fit the feature stages and k-means on a seeded sample of the trips.
+
+    The sample is persisted while the estimators fit, so the source is scanned and cleaned
+    once rather than once per estimator; executors that are lost recompute their part.
+    """
+    sample = sample_trips(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
+        return Pipeline(stages=[*feature_stages(), kmeans]).fit(sample)
+    finally:
+        sample.unpersist()
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:

@@ -42,14 +42,27 @@ def _special_statistics(members: DataFrame) -> dict[str, StatisticFn]:
     }
 
 
-def catalogue(trips: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Every statistic of the catalogue over ``trips``, with ``by`` added to each key."""
-    out = {name: stats.compute(trips, s, by) for name, s in stats.CATALOGUE.items()}
+def catalogue(trips: DataFrame, members: DataFrame, by: Sequence[str] = (),
+              shared_path: str | None = None) -> dict[str, DataFrame]:
+    """Every statistic of the catalogue over ``trips``, with ``by`` added to each key.
+
+    With ``shared_path`` the plain count statistics are computed in one scan (a grouping-sets
+    aggregate stored at that path) and split from the stored table; the rest run separately.
+    """
+    names = list(stats.CATALOGUE)
+    out: dict[str, DataFrame] = {}
+    if shared_path is not None:
+        shared = stats.shareable_counts()
+        combined, plan = stats.shared_counts(trips, shared, by)
+        combined.write.mode("errorifexists").parquet(shared_path)
+        out.update(stats.split_shared_counts(trips.sparkSession.read.parquet(shared_path), plan, by))
+        names = [n for n in names if n not in plan]
+    out.update({name: stats.compute(trips, name, by) for name in names})
     out.update({name: fn(trips, by) for name, fn in _special_statistics(members).items()})
     return out
 
 
-def write_results(results: dict[str, DataFrame], out_root: str, parallelism: int = 4) -> list[tuple[str, str, int]]:
+def write_results(results: dict[str, DataFrame], out_root: str, parallelism: int = 8) -> list[tuple[str, str, int]]:
     """Write each result to ``out_root/<name>`` as CSV; returns (name, path, rows) per result."""
     def write(item):
         name, df = item
@@ -72,17 +85,18 @@ def _clean_stage(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return read_part(spark, stage, "clean_trips").drop("year")
 
 
-def global_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 4) -> DataFrame:
+def global_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
+                  share_scans: bool = True) -> DataFrame:
     """Run the whole catalogue over clean trips; one CSV per statistic. Returns what was written."""
     root = out_path or work_folder(spark, "global-report")
     trips = _clean_stage(spark, data_dir, root)
     members = read_table(spark, data_dir, "borough_members")
-    results = catalogue(trips, members)
+    results = catalogue(trips, members, shared_path=f"{root}/shared-counts" if share_scans else None)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
-def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 4,
-                   k: int = 5, seed: int = 42) -> DataFrame:
+def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
+                   k: int = 5, seed: int = 42, share_scans: bool = True) -> DataFrame:
     """Fit the segmentation, label every clean trip, and run the catalogue split by cluster."""
     root = out_path or work_folder(spark, "segment-report")
     trips = _clean_stage(spark, data_dir, root)
@@ -91,11 +105,13 @@ def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     labelled.write.mode("errorifexists").partitionBy("cluster").parquet(f"{root}/clustered-stage")
     clustered = spark.read.parquet(f"{root}/clustered-stage")
     members = read_table(spark, data_dir, "borough_members")
-    results = catalogue(clustered, members, by=("cluster",))
+    results = catalogue(clustered, members, by=("cluster",),
+                        shared_path=f"{root}/shared-counts" if share_scans else None)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
-def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 4) -> DataFrame:
+def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
+                   share_scans: bool = True) -> DataFrame:
     """The catalogue over airport trips only, plus airport class counts and revenue over all trips."""
     root = out_path or work_folder(spark, "airport-report")
     trips = _clean_stage(spark, data_dir, root)
@@ -103,7 +119,8 @@ def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     airport.write.mode("errorifexists").parquet(f"{root}/airport-stage")
     members = read_table(spark, data_dir, "borough_members")
     results = {f"airport_{name}": df for name, df in
-               catalogue(spark.read.parquet(f"{root}/airport-stage"), members).items()}
+               catalogue(spark.read.parquet(f"{root}/airport-stage"), members,
+                         shared_path=f"{root}/shared-counts" if share_scans else None).items()}
     results["trips_by_airport"] = stats.trips_by_airport(trips)
     results["revenue_by_airport"] = stats.revenue_by_airport(trips)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
