@@ -331,19 +331,23 @@ def assign_zone_grid(df: DataFrame, index: TileIndex, lon: str, lat: str, out: s
     """Add the zone of the tile a lon/lat point falls in; -1 when invalid or outside.
 
     The extent is open at the top: a point exactly on its top or right edge is outside. The
-    index (at most tiles^2 small rows) is broadcast after its row count is checked.
+    index (at most tiles^2 small rows, count recorded when it was saved) is broadcast. Every
+    call joins the same index subtree, so several lookups in one plan (pickup and dropoff)
+    reuse one broadcast.
     """
-    spark = df.sparkSession
-    cells = spark.read.parquet(f"{index.path}/cells").select(
-        F.col("tile_id").alias(f"__{out}_tile"), F.col("location_id").alias(f"__{out}_zone"))
+    cells = df.sparkSession.read.parquet(f"{index.path}/cells").select(
+        F.col("tile_id").alias("__index_tile"), F.col("location_id").alias("__index_zone"))
     n_cells = index.cells if index.cells >= 0 else cells.count()
     side = F.broadcast(cells) if n_cells <= MAX_BROADCAST_INDEX_ROWS else cells
     x, y = projected_xy(lon, lat)
+    ok = valid_coordinates(lon, lat)
     ext, n = index.extent, index.tiles
-    tx = _tile_of(x, ext.min_x, ext.width / n, n, closed_top=False)
-    ty = _tile_of(y, ext.min_y, ext.height / n, n, closed_top=False)
-    tile = F.when(valid_coordinates(lon, lat), ty * F.lit(n) + tx)
-    keyed = df.withColumn(f"__{out}_key", tile)
-    joined = keyed.join(side, keyed[f"__{out}_key"] == side[f"__{out}_tile"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col(f"__{out}_zone"), F.lit(-1)).cast("int"))
-            .drop(f"__{out}_key", f"__{out}_tile", f"__{out}_zone"))
+    # project once into columns: the tile key refers to x and y several times inside
+    # conditional branches, where Spark would otherwise evaluate the projection repeatedly
+    keyed = df.withColumn("__point_x", F.when(ok, x)).withColumn("__point_y", F.when(ok, y))
+    tx = _tile_of(F.col("__point_x"), ext.min_x, ext.width / n, n, closed_top=False)
+    ty = _tile_of(F.col("__point_y"), ext.min_y, ext.height / n, n, closed_top=False)
+    keyed = keyed.withColumn("__point_tile", ty * F.lit(n) + tx)
+    joined = keyed.join(side, keyed["__point_tile"] == side["__index_tile"], "left")
+    return (joined.withColumn(out, F.coalesce(F.col("__index_zone"), F.lit(-1)).cast("int"))
+            .drop("__point_x", "__point_y", "__point_tile", "__index_tile", "__index_zone"))
