@@ -62,8 +62,8 @@ def test_projection_origin_and_landmark(spark):
     assert rows[2]["x"] is None and rows[3]["x"] is None
 
 
-@pytest.mark.parametrize("search_tiles", [1, 4, 16])
-def test_exact_assignment_matches_brute_force(spark, search_tiles):
+@pytest.mark.parametrize("search_tiles,fine_tiles", [(1, 0), (4, 37), (16, 1000)])
+def test_exact_assignment_matches_brute_force(spark, search_tiles, fine_tiles):
     rows = shapes()
     vertices = spark.createDataFrame(rows, "location_id int, ring int, seq int, x double, y double")
     rnd = random.Random(7)
@@ -72,7 +72,7 @@ def test_exact_assignment_matches_brute_force(spark, search_tiles):
             (35.2, 20.1)]
     df = spark.createDataFrame(pts, "x double, y double")
     got = {(r["x"], r["y"]): r["location_id"]
-           for r in geo.assign_zone_exact(df, vertices, tiles=search_tiles).collect()}
+           for r in geo.assign_zone_exact(df, vertices, tiles=search_tiles, fine_tiles=fine_tiles).collect()}
     for x, y in pts:
         assert got[(x, y)] == brute_force_zone(rows, x, y), (x, y)
     assert got[(65.3, 15.2)] == 4       # island inside the hole belongs to its own zone

@@ -231,11 +231,16 @@ def _broadcast_if_bounded(tiles_df: DataFrame) -> DataFrame:
 
 def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: str = "y",
                       out: str = "location_id", tiles: int = DEFAULT_SEARCH_TILES,
-                      extent: Extent | None = None) -> DataFrame:
+                      extent: Extent | None = None, fine_tiles: int = DEFAULT_INDEX_TILES) -> DataFrame:
     """Add the lowest zone whose rings contain (x, y) an odd number of times; -1 if none.
 
     Points on the top or right edge of the extent are inside it (closed extent). Rows with a
     null x or y get -1. All input columns are kept.
+
+    A point whose fine cell (``fine_tiles`` per side) no edge touches takes that cell's label:
+    no edge can separate it from the cell centre, so the answer is the same. Only points in
+    boundary cells run the even-odd test against the edges of their coarse search tile. Both
+    side tables depend on the zone map alone and are broadcast after their sizes are checked.
     """
     ext = extent or zone_extent(vertices)
     search = edge_tiles(vertices, ext, tiles).select(
@@ -244,9 +249,23 @@ def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: s
     tx = _tile_of(F.col(x), ext.min_x, ext.width / tiles, tiles, closed_top=True)
     ty = _tile_of(F.col(y), ext.min_y, ext.height / tiles, tiles, closed_top=True)
     keyed = points.withColumn("__tile", ty * F.lit(tiles) + tx)
+    test = _containing_zone(F.col(x), F.col(y))
+    if fine_tiles:
+        status = cell_status(points.sparkSession, vertices, ext, fine_tiles).select(
+            F.col("tile_id").alias("__cell"), F.col("location_id").alias("__cell_zone"),
+            F.col("boundary").alias("__cell_boundary"))
+        status = F.broadcast(status) if fine_tiles * fine_tiles <= MAX_BROADCAST_INDEX_ROWS else status
+        fx = _tile_of(F.col(x), ext.min_x, ext.width / fine_tiles, fine_tiles, closed_top=True)
+        fy = _tile_of(F.col(y), ext.min_y, ext.height / fine_tiles, fine_tiles, closed_top=True)
+        keyed = keyed.withColumn("__fine", fy * F.lit(fine_tiles) + fx)
+        keyed = keyed.join(status, keyed["__fine"] == status["__cell"], "left")
+        decided = F.when(F.col("__cell").isNull(), F.lit(-1)).when(~F.col("__cell_boundary"), F.col("__cell_zone"))
+    else:
+        decided = F.lit(None).cast("int")
     joined = keyed.join(search, keyed["__tile"] == search["__search_tile"], "left")
-    zone = F.when(F.col("__cands").isNull(), F.lit(-1)).otherwise(_containing_zone(F.col(x), F.col(y)))
-    return joined.withColumn(out, zone.cast("int")).drop("__tile", "__search_tile", "__cands", "__edges")
+    zone = F.coalesce(decided, F.when(F.col("__cands").isNull(), F.lit(-1)).otherwise(test))
+    return joined.withColumn(out, zone.cast("int")).drop(
+        "__tile", "__search_tile", "__cands", "__edges", "__fine", "__cell", "__cell_zone", "__cell_boundary")
 
 
 @dataclass(frozen=True)
@@ -308,6 +327,57 @@ def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFA
                     "location_id"))
 
 
+def boundary_cells(vertices: DataFrame, extent: Extent, tiles: int = DEFAULT_INDEX_TILES) -> DataFrame:
+    """Fine cells that some zone edge passes through or touches (tile_id), distinct.
+
+    Each edge is clipped to every cell row it spans and the covered cells of that row are
+    listed, widened by a hair so that rounding never leaves a crossed cell unmarked.
+    """
+    w = extent.width / tiles
+    h = extent.height / tiles
+    eps = 1e-9
+    edges = zone_edges(vertices)
+    lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
+
+    def row_of(v):
+        return F.least(F.greatest(F.floor((v - F.lit(extent.min_y)) / F.lit(h)).cast("int"), F.lit(0)),
+                       F.lit(tiles - 1))
+
+    rows = edges.select("x1", "y1", "x2", "y2", F.explode(F.sequence(
+        row_of(lo_y - F.lit(eps * h)), row_of(hi_y + F.lit(eps * h)))).alias("tile_y"))
+    band_lo = F.lit(extent.min_y) + F.col("tile_y") * F.lit(h)
+    band_hi = band_lo + F.lit(h)
+    # x of the edge at the band's clipped y-limits (a horizontal edge keeps its own x-range)
+    flat = F.col("y1") == F.col("y2")
+    ya = F.greatest(F.least("y1", "y2"), band_lo)
+    yb = F.least(F.greatest("y1", "y2"), band_hi)
+    slope = F.when(flat, F.lit(0.0)).otherwise((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
+    xa = F.when(flat, F.col("x1")).otherwise(F.col("x1") + (ya - F.col("y1")) * slope)
+    xb = F.when(flat, F.col("x2")).otherwise(F.col("x1") + (yb - F.col("y1")) * slope)
+
+    def col_of(v):
+        return F.least(F.greatest(F.floor((v - F.lit(extent.min_x)) / F.lit(w)).cast("int"), F.lit(0)),
+                       F.lit(tiles - 1))
+
+    spans = rows.select("tile_y", F.least(xa, xb).alias("xl"), F.greatest(xa, xb).alias("xr"))
+    cells = spans.select("tile_y", F.explode(F.sequence(col_of(F.col("xl") - F.lit(eps * w)),
+                                                         col_of(F.col("xr") + F.lit(eps * w)))).alias("tile_x"))
+    return cells.select((F.col("tile_y") * F.lit(tiles) + F.col("tile_x")).alias("tile_id")).distinct()
+
+
+def cell_status(spark: SparkSession, vertices: DataFrame, extent: Extent,
+                tiles: int = DEFAULT_INDEX_TILES) -> DataFrame:
+    """Per fine cell that matters: its centre's zone (-1 if none) and whether an edge touches it.
+
+    Cells with no zone and no edge are left out (their points are outside every zone).
+    """
+    labels = build_tile_index(spark, vertices, tiles).select("tile_id", "location_id")
+    edges = boundary_cells(vertices, extent, tiles).withColumn("boundary", F.lit(True))
+    return (labels.join(edges, "tile_id", "full")
+            .select("tile_id", F.coalesce("location_id", F.lit(-1)).alias("location_id"),
+                    F.coalesce("boundary", F.lit(False)).alias("boundary")))
+
+
 def save_tile_index(spark: SparkSession, vertices: DataFrame, path: str, tiles: int = DEFAULT_INDEX_TILES,
                     overwrite: bool = False) -> TileIndex:
     """Build and store the index as Parquet, with its grid and cell count in a one-row side table."""
