@@ -310,7 +310,11 @@ def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFA
     crossings = rows.select("location_id", "tile_y",
                             (F.col("x1") + (yc - F.col("y1")) * (F.col("x2") - F.col("x1"))
                              / (F.col("y2") - F.col("y1"))).alias("x"))
-    per_row = crossings.groupBy("location_id", "tile_y").agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    # Partition the (few) crossings by row once: both aggregations below group by keys that
+    # contain the row, so neither the per-zone pairing nor the per-cell minimum shuffles again.
+    parts = max(1, min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    crossings = crossings.repartition(parts, "tile_y")
+    per_row = crossings.groupBy("tile_y", "location_id").agg(F.array_sort(F.collect_list("x")).alias("xs"))
     pairs = per_row.select("location_id", "tile_y", F.explode(F.transform(
         F.sequence(F.lit(0), (F.size("xs") / 2).cast("int") - 1),
         lambda k: F.struct(F.element_at("xs", k * 2 + 1).alias("a"), F.element_at("xs", k * 2 + 2).alias("b")))
@@ -383,7 +387,7 @@ def save_tile_index(spark: SparkSession, vertices: DataFrame, path: str, tiles:
     """Build and store the index as Parquet, with its grid and cell count in a one-row side table."""
     ext = zone_extent(vertices)
     mode = "overwrite" if overwrite else "errorifexists"
-    build_tile_index(spark, vertices, tiles).coalesce(4).write.mode(mode).parquet(f"{path}/cells")
+    build_tile_index(spark, vertices, tiles).write.mode(mode).parquet(f"{path}/cells")
     cells = spark.read.parquet(f"{path}/cells").count()
     spark.createDataFrame([(tiles, ext.min_x, ext.max_x, ext.min_y, ext.max_y, cells)],
                           "tiles int, min_x double, max_x double, min_y double, max_y double, cells bigint") \
