@@ -31,7 +31,7 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         ts.trips_by_hour(spark, small_dir).explain("formatted")
     text = buf.getvalue()
-    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", text).group(1)
+    pushed = re.search(r"PushedFilters: \[(.*)\]$", text, re.MULTILINE).group(1)
     for needle in ["In(taxi_company", "GreaterThanOrEqual(pickup_location_id,1)", "LessThanOrEqual(total_amount,250.0)",
                    "LessThan(pickup_datetime,2019-01-01"]:
         assert needle in pushed
