@@ -183,3 +183,25 @@ def test_ride_hail_csv_reads_na_as_null(spark, scratch):
     rows = read_daily_service_csv(spark, path).collect()
     assert rows[0]["parent"] is None and rows[0]["monthly"] is None and rows[0]["count"] == 12
     assert rows[1]["parent"] == "Ride Co " and rows[1]["location"] is None
+
+
+def test_archives_pick_the_layout_of_each_year(spark, small_dir, scratch):
+    from tripspark.schema import layout_for
+    from tripspark.sources.tables import read_trip_archives
+
+    assert layout_for("yellow", 2012).name == "yellow_trips_v1"
+    assert layout_for("green", 2016).name == "green_trips_v2"
+    with pytest.raises(KeyError):
+        layout_for("green", 2011)
+    archives = {}
+    for company, year, layout in [("yellow", 2017, "yellow_trips_v3"), ("green", 2018, "green_trips_v3")]:
+        table = read_layout(spark, small_dir, LAYOUTS_BY_NAME[layout])
+        folder = os.path.join(scratch, f"{company}-{year}")
+        os.makedirs(folder)
+        with gzip.open(os.path.join(folder, "part.csv.gz"), "wt") as fh:
+            table.toPandas().to_csv(fh, index=False, date_format="%Y-%m-%d %H:%M:%S")
+        archives[(company, year)] = folder
+    stacked = read_trip_archives(spark, archives)
+    expected = sum(read_layout(spark, small_dir, LAYOUTS_BY_NAME[n]).count() for n in ("yellow_trips_v3", "green_trips_v3"))
+    assert stacked.count() == expected
+    assert {r[0] for r in stacked.select("taxi_company").distinct().collect()} == {"yellow", "green"}

@@ -117,3 +117,11 @@ RIDE_HAIL_SCHEMA = _struct([
 ZONE_VERTEX_SCHEMA = _struct([
     ("location_id", INT), ("ring", INT), ("seq", INT), ("x", DBL), ("y", DBL),
 ])
+
+
+def layout_for(company: str, year: int) -> Layout:
+    """The layout a company's file for a given year arrived in."""
+    for lay in LAYOUTS:
+        if lay.company == company and lay.first_year <= year <= lay.last_year:
+            return lay
+    raise KeyError(f"no {company} layout covers {year}")

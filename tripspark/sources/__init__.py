@@ -9,12 +9,13 @@ from tripspark.sources.tables import (
     read_layout,
     read_stage,
     read_table,
+    read_trip_archives,
     read_trip_csv,
 )
 from tripspark.sources.sinks import preview, write_result_csv, write_stage
 
 __all__ = [
     "bind_layout", "normalize_column_names", "preview", "read_common_trips", "read_daily_service",
-    "read_daily_service_csv", "read_layout", "read_stage", "read_table", "read_trip_csv",
+    "read_daily_service_csv", "read_layout", "read_stage", "read_table", "read_trip_archives", "read_trip_csv",
     "write_result_csv", "write_stage",
 ]

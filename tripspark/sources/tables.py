@@ -79,3 +79,22 @@ def read_daily_service_csv(spark: SparkSession, paths: str | list[str]) -> DataF
     """Read ride-hail daily counts from CSV with their declared schema; ``NA`` reads as null."""
     return (spark.read.schema(RIDE_HAIL_SCHEMA).option("header", True)
             .option("nullValue", "NA").option("dateFormat", "yyyy-MM-dd").csv(paths))
+
+
+def read_trip_archives(spark: SparkSession, archives: dict[tuple[str, int], str | list[str]],
+                       resolver=None) -> DataFrame:
+    """Read yearly CSV archives keyed by (company, year) and stack them on the common schema.
+
+    Years sharing a layout are read in one multi-path scan; each layout is then harmonised
+    (codes decoded, zones assigned through ``resolver`` where the layout has coordinates).
+    """
+    from tripspark.operators.harmonize import harmonize, union_trips
+    from tripspark.schema import LAYOUTS_BY_NAME, layout_for
+
+    by_layout: dict[str, list[str]] = {}
+    for (company, year), paths in sorted(archives.items()):
+        lay = layout_for(company, year)
+        by_layout.setdefault(lay.name, []).extend([paths] if isinstance(paths, str) else list(paths))
+    frames = [harmonize(read_trip_csv(spark, paths, LAYOUTS_BY_NAME[name]), LAYOUTS_BY_NAME[name], resolver)
+              for name, paths in by_layout.items()]
+    return union_trips(frames)
