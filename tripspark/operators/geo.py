@@ -401,16 +401,23 @@ def load_tile_index(spark: SparkSession, path: str) -> TileIndex:
                      int(row["cells"]))
 
 
-def assign_zone_grid(df: DataFrame, index: TileIndex, lon: str, lat: str, out: str) -> DataFrame:
+def index_cells(spark: SparkSession, index: TileIndex) -> DataFrame:
+    """The stored index cells as one relation; pass it to every lookup of a job so that all of
+    them share a single broadcast."""
+    return spark.read.parquet(f"{index.path}/cells").select(
+        F.col("tile_id").alias("__index_tile"), F.col("location_id").alias("__index_zone"))
+
+
+def assign_zone_grid(df: DataFrame, index: TileIndex, lon: str, lat: str, out: str,
+                     cells: DataFrame | None = None) -> DataFrame:
     """Add the zone of the tile a lon/lat point falls in; -1 when invalid or outside.
 
     The extent is open at the top: a point exactly on its top or right edge is outside. The
     index (at most tiles^2 small rows, count recorded when it was saved) is broadcast. Every
-    call joins the same index subtree, so several lookups in one plan (pickup and dropoff)
-    reuse one broadcast.
+    lookup given the same ``cells`` relation (see :func:`index_cells`) reuses one broadcast.
     """
-    cells = df.sparkSession.read.parquet(f"{index.path}/cells").select(
-        F.col("tile_id").alias("__index_tile"), F.col("location_id").alias("__index_zone"))
+    if cells is None:
+        cells = index_cells(df.sparkSession, index)
     n_cells = index.cells if index.cells >= 0 else cells.count()
     side = F.broadcast(cells) if n_cells <= MAX_BROADCAST_INDEX_ROWS else cells
     x, y = projected_xy(lon, lat)

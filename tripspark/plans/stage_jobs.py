@@ -64,10 +64,13 @@ def harmonize_zoned_layouts(spark: SparkSession, data_dir: str, stage_path: str
     return _read_common_stage(spark, root, "common_trips")
 
 
-def tile_index_resolver(index: geo.TileIndex):
-    """Zone resolver backed by a stored tile index (one broadcast equi-join per trip end)."""
+def tile_index_resolver(spark: SparkSession, index: geo.TileIndex):
+    """Zone resolver backed by a stored tile index: a broadcast equi-join per trip end, all of
+    them sharing one broadcast of the index."""
+    cells = geo.index_cells(spark, index)
+
     def resolve(df: DataFrame, lon: str, lat: str, out: str) -> DataFrame:
-        return geo.assign_zone_grid(df, index, lon, lat, out)
+        return geo.assign_zone_grid(df, index, lon, lat, out, cells=cells)
     return resolve
 
 
@@ -81,7 +84,7 @@ def harmonize_all_layouts(spark: SparkSession, data_dir: str, stage_path: str |
     if index_path is None:
         index_path = work_folder(spark, "zone-tile-index")
         geo.save_tile_index(spark, read_table(spark, data_dir, "zone_vertices"), index_path)
-    resolver = tile_index_resolver(geo.load_tile_index(spark, index_path))
+    resolver = tile_index_resolver(spark, geo.load_tile_index(spark, index_path))
     frames = [harmonize(read_layout(spark, data_dir, lay), lay, resolver) for lay in LAYOUTS]
     root = stage_path or work_folder(spark, "common-stage")
     write_parts(spark, root, [("common_trips", _common_writer(union_trips(frames)))])

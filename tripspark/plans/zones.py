@@ -70,5 +70,6 @@ def assign_zones_grid(spark: SparkSession, data_dir: str, index_path: str | None
     trips = parts[0]
     for p in parts[1:]:
         trips = trips.unionByName(p)
-    trips = geo.assign_zone_grid(trips, index, "pickup_longitude", "pickup_latitude", "pickup_location_id")
-    return geo.assign_zone_grid(trips, index, "dropoff_longitude", "dropoff_latitude", "dropoff_location_id")
+    cells = geo.index_cells(spark, index)
+    trips = geo.assign_zone_grid(trips, index, "pickup_longitude", "pickup_latitude", "pickup_location_id", cells)
+    return geo.assign_zone_grid(trips, index, "dropoff_longitude", "dropoff_latitude", "dropoff_location_id", cells)
