@@ -59,3 +59,14 @@ def test_grid_lookup_is_a_broadcast_join(spark, small_dir, scratch):
     out.write.format("noop").mode("overwrite").save()
     text = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_zone_lookups_share_one_broadcast(spark, small_dir, scratch):
+    from tripspark.plans import zones
+
+    vertices = spark.read.parquet(f"{small_dir}/zone_vertices.parquet")
+    geo.save_tile_index(spark, vertices, f"{scratch}/index", tiles=100)
+    df = zones.assign_zones_grid(spark, small_dir, index_path=f"{scratch}/index")
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in text

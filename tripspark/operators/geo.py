@@ -114,16 +114,18 @@ def clean_vertices(vertices: DataFrame) -> DataFrame:
 def zone_bounding_boxes(vertices: DataFrame) -> DataFrame:
     """Per zone: ring and vertex counts and bounding box, plus the extent of all zones.
 
-    The extent is a global aggregate joined back as a one-row broadcast, so nothing is
-    collected to the driver.
+    The extent is the min and max of the per-zone boxes, taken by a window over the per-zone
+    rows (one per zone), so nothing is collected to the driver.
     """
     per_zone = vertices.groupBy(F.col("location_id").cast("int").alias("location_id")).agg(
         F.countDistinct("ring").alias("rings"), F.count(F.lit(1)).alias("vertices"),
         F.min("x").alias("min_x"), F.max("x").alias("max_x"),
         F.min("y").alias("min_y"), F.max("y").alias("max_y"))
-    extent = vertices.agg(F.min("x").alias("ext_min_x"), F.max("x").alias("ext_max_x"),
-                          F.min("y").alias("ext_min_y"), F.max("y").alias("ext_max_y"))
-    return per_zone.crossJoin(F.broadcast(extent))
+    everything = Window.partitionBy()
+    return per_zone.select("*", F.min("min_x").over(everything).alias("ext_min_x"),
+                           F.max("max_x").over(everything).alias("ext_max_x"),
+                           F.min("min_y").over(everything).alias("ext_min_y"),
+                           F.max("max_y").over(everything).alias("ext_max_y"))
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions import columns as C
-from tripspark.operators.stats import rank_destinations
+from tripspark.operators.stats import pair_counts, rank_pairs
 
 LEVEL_MEASURES = ("activity", "distance", "duration", "speed", "total")
 # Destinations kept per origin range from MIN_BUDGET to MAX_BUDGET, by the origin's pickups.
@@ -41,11 +41,15 @@ def level_of(value: Column, q1: Column, q3: Column) -> Column:
 
 
 def zone_levels(measures: DataFrame, names: Sequence[str] = LEVEL_MEASURES) -> DataFrame:
-    """Band each measure by its exact quartiles over zones (linear interpolation)."""
-    quartiles = measures.agg(*[q for n in names for q in (
-        F.percentile(F.col(n).cast("double"), 0.25).alias(f"{n}__q1"),
-        F.percentile(F.col(n).cast("double"), 0.75).alias(f"{n}__q3"))])
-    banded = measures.crossJoin(F.broadcast(quartiles))
+    """Band each measure by its exact quartiles over zones (linear interpolation).
+
+    ``measures`` has one row per zone, so the quartiles are window aggregates over that small
+    table.
+    """
+    everything = Window.partitionBy()
+    banded = measures.select("*", *[q for n in names for q in (
+        F.percentile(F.col(n).cast("double"), 0.25).over(everything).alias(f"{n}__q1"),
+        F.percentile(F.col(n).cast("double"), 0.75).over(everything).alias(f"{n}__q3"))])
     return banded.select("pickup_location_id", *[
         level_of(F.col(n).cast("double"), F.col(f"{n}__q1"), F.col(f"{n}__q3")).alias(f"{n}_level") for n in names])
 
@@ -58,19 +62,34 @@ def graph_nodes(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .select("location_id", "borough", "zone", *[f"{n}_level" for n in LEVEL_MEASURES]))
 
 
-def edge_budget(trips: DataFrame, low: int = MIN_BUDGET, high: int = MAX_BUDGET) -> DataFrame:
-    """Per pickup zone: max(low, round-half-even(high * (n - min) / (max - min))); low when max = min."""
-    counts = trips.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("pickups"))
-    span = counts.agg(F.min("pickups").alias("lo"), F.max("pickups").alias("hi"))
+def edge_budget(trips: DataFrame, low: int = MIN_BUDGET, high: int = MAX_BUDGET,
+                pairs: DataFrame | None = None) -> DataFrame:
+    """Per pickup zone: max(low, round-half-even(high * (n - min) / (max - min))); low when max = min.
+
+    n counts every clean pickup of the zone, self-loops included. Given ``pairs`` (pair counts),
+    n is summed from them instead of rescanning the trips.
+    """
+    if pairs is None:
+        counts = trips.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("pickups"))
+    else:
+        counts = pairs.groupBy("pickup_location_id").agg(F.sum("trips").alias("pickups"))
+    # one row per pickup zone: the span is a window aggregate over that small table
+    everything = Window.partitionBy()
+    counts = counts.select("*", F.min("pickups").over(everything).alias("lo"),
+                           F.max("pickups").over(everything).alias("hi"))
     scaled = F.bround(F.lit(float(high)) * (F.col("pickups") - F.col("lo")) / (F.col("hi") - F.col("lo")), 0)
     budget = F.when(F.col("hi") == F.col("lo"), F.lit(low)).otherwise(F.greatest(F.lit(low), scaled.cast("int")))
-    return counts.crossJoin(F.broadcast(span)).select("pickup_location_id", "pickups", budget.cast("int").alias("budget"))
+    return counts.select("pickup_location_id", "pickups", budget.cast("int").alias("budget"))
 
 
 def top_flows(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Ranked origin-destination pairs within each origin's budget (ties may exceed it)."""
-    ranked = rank_destinations(trips, by)
-    budget = edge_budget(trips).select("pickup_location_id", "budget")
+    """Ranked origin-destination pairs within each origin's budget (ties may exceed it).
+
+    One aggregation of the trips to pair counts feeds both the ranking and the budgets.
+    """
+    pairs = pair_counts(trips, by)
+    ranked = rank_pairs(pairs, by)
+    budget = edge_budget(trips, pairs=pairs).select("pickup_location_id", "budget")
     return ranked.join(F.broadcast(budget), "pickup_location_id").where(F.col("rank") <= F.col("budget"))
 
 

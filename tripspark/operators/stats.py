@@ -265,6 +265,22 @@ def monthly_revenue_share(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return monthly.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(year_w)))
 
 
+def pair_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trips per (pickup zone, dropoff zone[, by...]), self-loops included."""
+    return (trips.groupBy("pickup_location_id", "dropoff_location_id", *by)
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def rank_pairs(pairs: DataFrame, by: Sequence[str] = (), partition_by_extra: bool = False) -> DataFrame:
+    """Drop self-loops from pair counts and rank each origin's destinations by trips."""
+    from pyspark.sql import Window
+
+    part = ["pickup_location_id", *by] if partition_by_extra else ["pickup_location_id"]
+    w = Window.partitionBy(*part).orderBy(F.col("trips").desc())
+    return (pairs.where(F.col("pickup_location_id") != F.col("dropoff_location_id"))
+            .withColumn("rank", F.rank().over(w)))
+
+
 def rank_destinations(trips: DataFrame, by: Sequence[str] = (), partition_by_extra: bool = False) -> DataFrame:
     """Count origin-destination pairs (self-loops dropped) and rank them within each origin.
 
@@ -272,14 +288,7 @@ def rank_destinations(trips: DataFrame, by: Sequence[str] = (), partition_by_ext
     squared per ``by`` value), never on trips. By default the ranking ignores ``by`` columns,
     as the study's flow ranking did; set ``partition_by_extra`` to rank within each of them.
     """
-    from pyspark.sql import Window
-
-    pairs = (trips.where(F.col("pickup_location_id") != F.col("dropoff_location_id"))
-             .groupBy("pickup_location_id", "dropoff_location_id", *by)
-             .agg(F.count(F.lit(1)).alias("trips")))
-    part = ["pickup_location_id", *by] if partition_by_extra else ["pickup_location_id"]
-    w = Window.partitionBy(*part).orderBy(F.col("trips").desc())
-    return pairs.withColumn("rank", F.rank().over(w))
+    return rank_pairs(pair_counts(trips, by), by, partition_by_extra)
 
 
 # Airport classes: (name, predicate). Classes overlap; "no_airport" is none of the three.
