@@ -45,3 +45,16 @@ def test_shared_counts_equal_separate_statistics(spark, odd_dir):
             separate = stats.compute(trips, name, by)
             assert df.columns == separate.columns, name
             assert sorted(map(tuple, df.collect())) == sorted(map(tuple, separate.collect())), name
+
+
+def test_shared_measures_equal_separate_statistics(spark, odd_dir):
+    from tests.conftest import assert_frames_match
+    from tripspark.operators import stats
+
+    trips = clean_trip_rows(spark, odd_dir)
+    groups = [g for g in stats.shareable_measure_groups().values() if len(g) > 1]
+    assert groups
+    for group in groups:
+        split = stats.split_shared_measures(stats.shared_measures(trips, group), group)
+        for name in group:
+            assert_frames_match(split[name].toPandas(), stats.compute(trips, name).toPandas())

@@ -438,3 +438,38 @@ def split_shared_counts(combined: DataFrame, plan: dict, by: Sequence[str] = ())
     """Per statistic, its rows of a combined grouping-sets table with the statistic's own names."""
     return {name: combined.where(F.col("gid") == gid).select(*[F.col(k).alias(a) for k, a in cols], *by, "trips")
             for name, (gid, cols) in plan.items()}
+
+
+def shareable_measure_groups() -> dict[tuple[str, ...], list[str]]:
+    """Unfiltered, non-count statistics grouped by identical keys (same names, same expressions)."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for name, stat in CATALOGUE.items():
+        if stat.where is not None or stat.measures == TRIPS:
+            continue
+        signature = tuple(f"{alias}={fn()}" for alias, fn in stat.keys)
+        groups.setdefault(signature, []).append(name)
+    return groups
+
+
+def shared_measures(trips: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One aggregate carrying the measures of several statistics that share their keys."""
+    first = CATALOGUE[names[0]]
+    measures: dict[str, ColumnFn] = {}
+    for name in names:
+        stat = CATALOGUE[name]
+        if [a for a, _ in stat.keys] != [a for a, _ in first.keys] or stat.where is not None:
+            raise ValueError(f"{name} does not share the keys of {names[0]}")
+        for alias, fn in stat.measures:
+            measures[f"{name}__{alias}"] = fn
+    keys = [fn().alias(alias) for alias, fn in first.keys] + [F.col(c) for c in by]
+    return trips.groupBy(*keys).agg(*[fn().alias(alias) for alias, fn in measures.items()])
+
+
+def split_shared_measures(combined: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Each statistic's own columns of a :func:`shared_measures` table."""
+    out = {}
+    for name in names:
+        stat = CATALOGUE[name]
+        out[name] = combined.select(*[F.col(a) for a, _ in stat.keys], *by,
+                                    *[F.col(f"{name}__{a}").alias(a) for a, _ in stat.measures])
+    return out

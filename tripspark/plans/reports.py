@@ -47,16 +47,26 @@ def catalogue(trips: DataFrame, members: DataFrame, by: Sequence[str] = (),
     """Every statistic of the catalogue over ``trips``, with ``by`` added to each key.
 
     With ``shared_path`` the plain count statistics are computed in one scan (a grouping-sets
-    aggregate stored at that path) and split from the stored table; the rest run separately.
+    aggregate), statistics sharing the same keys share one aggregate of all their measures,
+    and each shared table is stored under that path once and split; the rest run separately.
     """
     names = list(stats.CATALOGUE)
     out: dict[str, DataFrame] = {}
     if shared_path is not None:
+        spark = trips.sparkSession
         shared = stats.shareable_counts()
         combined, plan = stats.shared_counts(trips, shared, by)
-        combined.write.mode("errorifexists").parquet(shared_path)
-        out.update(stats.split_shared_counts(trips.sparkSession.read.parquet(shared_path), plan, by))
-        names = [n for n in names if n not in plan]
+        combined.write.mode("errorifexists").parquet(f"{shared_path}/counts")
+        out.update(stats.split_shared_counts(spark.read.parquet(f"{shared_path}/counts"), plan, by))
+        done = set(plan)
+        for i, group in enumerate(stats.shareable_measure_groups().values()):
+            if len(group) < 2:
+                continue
+            path = f"{shared_path}/measures-{i}"
+            stats.shared_measures(trips, group, by).write.mode("errorifexists").parquet(path)
+            out.update(stats.split_shared_measures(spark.read.parquet(path), group, by))
+            done.update(group)
+        names = [n for n in names if n not in done]
     out.update({name: stats.compute(trips, name, by) for name in names})
     out.update({name: fn(trips, by) for name, fn in _special_statistics(members).items()})
     return out
