@@ -43,28 +43,28 @@ def _special_statistics(members: DataFrame) -> dict[str, StatisticFn]:
 
 
 def catalogue(trips: DataFrame, members: DataFrame, by: Sequence[str] = (),
-              shared_path: str | None = None) -> dict[str, DataFrame]:
+              shared_path: str | None = None, parallelism: int = 8) -> dict[str, DataFrame]:
     """Every statistic of the catalogue over ``trips``, with ``by`` added to each key.
 
     With ``shared_path`` the plain count statistics are computed in one scan (a grouping-sets
     aggregate), statistics sharing the same keys share one aggregate of all their measures,
-    and each shared table is stored under that path once and split; the rest run separately.
+    and each shared table is stored under that path once (the stores run concurrently) and
+    split; the rest run separately.
     """
     names = list(stats.CATALOGUE)
     out: dict[str, DataFrame] = {}
     if shared_path is not None:
         spark = trips.sparkSession
-        shared = stats.shareable_counts()
-        combined, plan = stats.shared_counts(trips, shared, by)
-        combined.write.mode("errorifexists").parquet(f"{shared_path}/counts")
+        combined, plan = stats.shared_counts(trips, stats.shareable_counts(), by)
+        tables = [(f"{shared_path}/counts", combined)]
+        groups = [g for g in stats.shareable_measure_groups().values() if len(g) > 1]
+        tables += [(f"{shared_path}/measures-{i}", stats.shared_measures(trips, g, by)) for i, g in enumerate(groups)]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), tables))
         out.update(stats.split_shared_counts(spark.read.parquet(f"{shared_path}/counts"), plan, by))
         done = set(plan)
-        for i, group in enumerate(stats.shareable_measure_groups().values()):
-            if len(group) < 2:
-                continue
-            path = f"{shared_path}/measures-{i}"
-            stats.shared_measures(trips, group, by).write.mode("errorifexists").parquet(path)
-            out.update(stats.split_shared_measures(spark.read.parquet(path), group, by))
+        for i, group in enumerate(groups):
+            out.update(stats.split_shared_measures(spark.read.parquet(f"{shared_path}/measures-{i}"), group, by))
             done.update(group)
         names = [n for n in names if n not in done]
     out.update({name: stats.compute(trips, name, by) for name in names})
@@ -101,7 +101,8 @@ def global_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     root = out_path or work_folder(spark, "global-report")
     trips = _clean_stage(spark, data_dir, root)
     members = read_table(spark, data_dir, "borough_members")
-    results = catalogue(trips, members, shared_path=f"{root}/shared-counts" if share_scans else None)
+    results = catalogue(trips, members, shared_path=f"{root}/shared" if share_scans else None,
+                        parallelism=parallelism)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
@@ -116,7 +117,7 @@ def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     clustered = spark.read.parquet(f"{root}/clustered-stage")
     members = read_table(spark, data_dir, "borough_members")
     results = catalogue(clustered, members, by=("cluster",),
-                        shared_path=f"{root}/shared-counts" if share_scans else None)
+                        shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
@@ -130,7 +131,7 @@ def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     members = read_table(spark, data_dir, "borough_members")
     results = {f"airport_{name}": df for name, df in
                catalogue(spark.read.parquet(f"{root}/airport-stage"), members,
-                         shared_path=f"{root}/shared-counts" if share_scans else None).items()}
+                         shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism).items()}
     results["trips_by_airport"] = stats.trips_by_airport(trips)
     results["revenue_by_airport"] = stats.revenue_by_airport(trips)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
