@@ -60,9 +60,22 @@ def feature_stages(weekend_days: Sequence[int] = DEFAULT_WEEKEND_DAYS) -> list:
     ]
 
 
+FIT_COLUMNS = ("taxi_company", "pickup_datetime", "dropoff_datetime", "ratecode_id", "payment_type",
+               "passenger_count", "trip_distance", "fare_amount", "tolls_amount")
+
+
 def fit_features(trips: DataFrame) -> PipelineModel:
-    """Fit the feature stages on ``trips`` (category sizes, means and deviations)."""
-    return Pipeline(stages=feature_stages()).fit(trips)
+    """Fit the feature stages on ``trips`` (category sizes, means and deviations).
+
+    The three estimators each need a pass over the data; only the nine columns they read are
+    persisted for the (eager) fit and released as soon as it returns, so the source is scanned
+    once for fitting instead of once per estimator.
+    """
+    needed = trips.select(*FIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=feature_stages()).fit(needed)
+    finally:
+        needed.unpersist()
 
 
 def feature_array(model: PipelineModel, trips: DataFrame) -> DataFrame:
