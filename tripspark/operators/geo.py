@@ -19,10 +19,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripspark.session import checkpoint_root
+
 # Lambert conformal conic parameters of the zone map (New York Long Island state plane,
 # NAD83, US survey feet): GRS80 ellipsoid, standard parallels 40°40'N and 41°02'N, origin
 # 40°10'N 74°W, false easting 984250 ft, false northing 0.
@@ -223,10 +224,12 @@ def _containing_zone(x: Column, y: Column) -> Column:
 def _broadcast_if_bounded(tiles_df: DataFrame) -> DataFrame:
     """Broadcast the search table only when its edge entries are under the fixed cap.
 
-    The table is built from the zone map alone (a few thousand rows), so it is persisted once:
-    the size check and the join then share one build.
+    The table is built from the zone map alone (a few thousand rows). It is checkpointed into
+    the session's checkpoint folder, so the size check and the join read one stored build and
+    a lost executor never forces the build again.
     """
-    tiles_df = tiles_df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(tiles_df.sparkSession)
+    tiles_df = tiles_df.checkpoint(eager=True)
     entries = tiles_df.agg(F.sum(F.size("__edges"))).first()[0] or 0
     return F.broadcast(tiles_df) if entries <= MAX_BROADCAST_EDGE_ENTRIES else tiles_df
 
