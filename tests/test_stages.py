@@ -94,3 +94,18 @@ def test_read_layout_binds_by_position(spark, small_dir):
     lay = LAYOUTS_BY_NAME["green_trips_v2"]
     df = read_layout(spark, small_dir, lay)
     assert df.columns == lay.names
+
+
+def test_clean_stage_resumes_when_rows_are_written_but_audit_is_not(spark, odd_dir, scratch):
+    from tripspark.sources.tables import read_common_trips
+
+    root = f"{scratch}/clean"
+    trips = read_common_trips(spark, odd_dir)
+    # a run stopped after the clean rows were moved into place but before the audit part
+    with pytest.raises(RuntimeError):
+        write_parts(spark, root, [("clean_trips", lambda p: stage_jobs.apply_cleaning(trips).write.parquet(p)),
+                                  ("cleaning_audit", lambda p: (_ for _ in ()).throw(RuntimeError("stopped")))])
+    counts = stage_jobs.clean_trip_stage(spark, trips, root)
+    assert counts["rows_before"] == _rows(os.path.join(odd_dir, "common_trips.parquet"))
+    stored = spark.read.parquet(current_generation(spark, root) + "/clean_trips")
+    assert counts["rows_after"] == stored.count()

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import geo
-from tripspark.operators.cleaning import clean_trips as apply_cleaning, is_clean
+from tripspark.operators.cleaning import clean_trips as apply_cleaning, cleaning_audit as audit_rows, is_clean
 from tripspark.operators.harmonize import decode_legacy_codes as decode_pairs, harmonize, union_trips
 from tripspark.schema import CLEAN_COLUMNS, COMMON_COLUMNS, LAYOUTS, LAYOUTS_BY_NAME, ZONED_LAYOUTS, Layout
 from tripspark.session import work_folder
 from tripspark.sources.sinks import write_stage
-from tripspark.sources.stages import current_generation, read_part, write_parts
+from tripspark.sources.stages import read_part, write_parts
 from tripspark.sources.tables import read_common_trips, read_layout, read_table
 
 
@@ -100,15 +100,33 @@ def clean_trip_stage(spark: SparkSession, trips: DataFrame, stage_path: str) ->
     """Clean ``trips`` into a stage partitioned by company and year; returns the audit counts.
 
     The counts are observed on the same scan that writes the stage, so cleaning reads its
-    input once.
+    input once, and are stored beside it as a one-row ``cleaning_audit`` part. When a resumed
+    run finds the clean part already written, the counts come from a separate one-scan audit.
     """
     obs = Observation("cleaning_audit")
     flagged = trips.withColumn("__clean", is_clean()).observe(
         obs, F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("__clean")).alias("rows_after"))
     clean = flagged.where(F.col("__clean")).select(*CLEAN_COLUMNS)
-    write_parts(spark, stage_path, [("clean_trips", _common_writer(clean))])
-    got = obs.get if current_generation(spark, stage_path) else {}
-    return {k: int(v) for k, v in (got or {}).items()}
+    counts: dict[str, int] = {}
+
+    def write_clean(path: str) -> None:
+        write_stage(clean, path)
+        counts.update({k: int(v) for k, v in obs.get.items()})
+
+    def write_audit(path: str) -> None:
+        if not counts:
+            row = audit_rows(trips).first()
+            counts.update(rows_before=int(row["rows_before"]), rows_after=int(row["rows_after"]))
+        spark.createDataFrame([(counts["rows_before"], counts["rows_after"],
+                                counts["rows_before"] - counts["rows_after"])],
+                              "rows_before bigint, rows_after bigint, rows_rejected bigint") \
+            .coalesce(1).write.parquet(path)
+
+    gen = write_parts(spark, stage_path, [("clean_trips", write_clean), ("cleaning_audit", write_audit)])
+    if not counts:
+        row = spark.read.parquet(f"{gen}/cleaning_audit").first()
+        counts.update(rows_before=int(row["rows_before"]), rows_after=int(row["rows_after"]))
+    return counts
 
 
 def clean_trips(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
