@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.operators import stats
+from tripspark.operators import stats, timeline
 from tripspark.operators.cleaning import airport_trips
 from tripspark.operators.segments import assign_segments, fit_segments
 from tripspark.plans.stage_jobs import clean_trip_stage
@@ -85,6 +85,19 @@ def write_results(results: dict[str, DataFrame], out_root: str, parallelism: int
         return list(pool.map(write, sorted(results.items())))
 
 
+def _unsplit_statistics(trips: DataFrame) -> dict[str, DataFrame]:
+    """Statistics of the overall report that are not split by extra keys."""
+    import datetime as dt
+
+    since_2014 = trips.where(F.col("pickup_datetime") >= F.lit(dt.datetime(2014, 1, 1)).cast("timestamp_ntz"))
+    return {
+        "zone_company_dominance": stats.zone_company_dominance(trips),
+        "category_slices": stats.category_slices(trips),
+        "daily_timeline": timeline.daily_timeline(trips),
+        "pickup_zones_by_company_since_2014": stats.compute(since_2014, "pickup_zones_by_company"),
+    }
+
+
 def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "statistic string, path string, rows bigint")
 
@@ -103,6 +116,7 @@ def global_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     members = read_table(spark, data_dir, "borough_members")
     results = catalogue(trips, members, shared_path=f"{root}/shared" if share_scans else None,
                         parallelism=parallelism)
+    results.update(_unsplit_statistics(trips))
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
