@@ -21,6 +21,8 @@ LAGUARDIA_ZONE = 138
 NEWARK_RATECODE = 3
 # Rate code of card payment.
 CARD_PAYMENT = 1
+# Largest zone list broadcast to every task.
+MAX_BROADCAST_ZONES = 100_000
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,13 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 
 def borough_trips(trips: DataFrame, members: DataFrame, borough: str) -> DataFrame:
-    """Trips that start in one borough; membership is a (borough, location_id) table."""
+    """Trips that start in one borough; membership is a (borough, location_id) table.
+
+    The borough's zone list is broadcast after a row-count check (a zone map has a few
+    hundred zones).
+    """
+    from tripspark.session import broadcast_if_small
+
     zones = (members.where(F.col("borough") == borough)
              .select(F.col("location_id").cast("int").alias("pickup_location_id")).distinct())
-    return trips.join(F.broadcast(zones), "pickup_location_id", "left_semi")
+    return trips.join(broadcast_if_small(zones, MAX_BROADCAST_ZONES), "pickup_location_id", "left_semi")

@@ -90,6 +90,7 @@ def top_flows(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     pairs = pair_counts(trips, by)
     ranked = rank_pairs(pairs, by)
     budget = edge_budget(trips, pairs=pairs).select("pickup_location_id", "budget")
+    # one row per pickup zone of clean trips, whose ids the cleaning rules bound to 1-265
     return ranked.join(F.broadcast(budget), "pickup_location_id").where(F.col("rank") <= F.col("budget"))
 
 

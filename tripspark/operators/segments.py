@@ -131,6 +131,7 @@ def clustering_cost(model, features: DataFrame) -> DataFrame:
                                     "cluster int, centre array<double>")
     scored = model.transform(features).select(F.col("cluster").cast("int"), vector_to_array("features").alias("f"))
     sq = F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+    # k rows, one per centre
     return scored.join(F.broadcast(centres), "cluster").agg(F.sum(sq).alias("error"))
 
 

@@ -92,3 +92,14 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def broadcast_if_small(df, max_rows: int):
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger side is left to the planner, which
+    then shuffles both sides.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
