@@ -23,6 +23,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting point for a large cluster: many initial shuffle partitions that adaptive execution
+# coalesces to ~256 MB each at run time, skewed partitions split, 256 MB input splits, and
+# broadcasts only for sides Spark measures below 64 MB (the library's own broadcast hints are
+# all behind size checks or proven bounds).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripspark",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
