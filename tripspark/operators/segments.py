@@ -25,8 +25,6 @@ from tripspark.functions.columns import DEFAULT_WEEKEND_DAYS
 
 SCALED_INPUTS = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount",
                  "seg_pickup_hour", "seg_dropoff_hour", "seg_speed")
-HELPER_COLUMNS = ("seg_pickup_hour", "seg_dropoff_hour", "seg_weekend", "seg_speed", "seg_company_index",
-                  "seg_ratecode_vec", "seg_payment_vec", "seg_numeric", "seg_scaled", "features")
 DEFAULT_K = 5
 DEFAULT_MAX_ITER = 40
 DEFAULT_TRAIN_FRACTION = 0.03

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.schema import COMMON_COLUMNS, COMMON_SCHEMA, RIDE_HAIL_SCHEMA, Layout
+from tripspark.schema import COMMON_COLUMNS, RIDE_HAIL_SCHEMA, Layout
 from tripspark.session import table_path
 
 
@@ -61,7 +61,7 @@ def read_common_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "common_trips").select(*COMMON_COLUMNS)
 
 
-def read_stage(spark: SparkSession, path: str, schema=COMMON_SCHEMA) -> DataFrame:
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stage written by :func:`tripspark.sources.sinks.write_stage`.
 
     Company and year are partition columns, so filters on them prune whole folders.
