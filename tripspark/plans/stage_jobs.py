@@ -38,7 +38,7 @@ def ingest_raw_layouts(spark: SparkSession, data_dir: str, stage_path: str | Non
     """
     root = stage_path or work_folder(spark, "raw-stage")
     gen = write_parts(spark, root, [(lay.name, _raw_writer(spark, data_dir, lay)) for lay in LAYOUTS],
-                      overwrite=overwrite)
+                      overwrite=overwrite, parallelism=len(LAYOUTS))
     counts = [spark.read.parquet(f"{gen}/{lay.name}").groupBy("company", "year").count()
               .select(F.lit(lay.name).alias("layout"), "company", F.col("year").cast("int"),
                       F.col("count").alias("rows"))
