@@ -98,3 +98,12 @@ def test_elbow_errors_fall_with_k(spark):
     errors = [r["error"] for r in curve]
     assert [r["k"] for r in curve] == [2, 5]
     assert errors[0] > errors[1] >= 0
+
+
+def test_segment_profiles_cover_every_trip(spark):
+    trips = planted_trips(spark).drop("planted")
+    labelled = segments.assign_segments(segments.fit_segments(trips, k=5, train_fraction=1.0, seed=1), trips)
+    profiles = segments.segment_profiles(labelled).collect()
+    assert len(profiles) == 5 and sum(r["trips"] for r in profiles) == trips.count()
+    airport = [r for r in profiles if r["mean_distance"] > 10]
+    assert len(airport) == 1 and airport[0]["trips"] == 200

@@ -155,3 +155,16 @@ def elbow_curve(trips: DataFrame, ks: Sequence[int] = tuple(range(7, 20)), max_i
         train_f.unpersist()
         eval_f.unpersist()
     return trips.sparkSession.createDataFrame(rows, "k int, error double")
+
+
+def segment_profiles(labelled: DataFrame) -> DataFrame:
+    """Per cluster: trips and the means that tell segments apart (one aggregate)."""
+    from tripspark.operators.cleaning import is_airport_trip
+
+    return labelled.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.hour("pickup_datetime")).alias("mean_pickup_hour"),
+        F.avg("trip_distance").alias("mean_distance"),
+        F.avg("fare_amount").alias("mean_fare"),
+        F.avg("passenger_count").alias("mean_passengers"),
+        F.avg(F.coalesce(is_airport_trip(), F.lit(False)).cast("double")).alias("airport_share"))

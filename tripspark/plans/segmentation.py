@@ -44,3 +44,11 @@ def assign_segments(spark: SparkSession, data_dir: str, model_path: str | None =
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means error on a held-out sample for k = 7 to 19."""
     return segments.elbow_curve(clean_trip_rows(spark, data_dir))
+
+
+def segment_profiles(spark: SparkSession, data_dir: str, k: int = segments.DEFAULT_K, seed: int = 42) -> DataFrame:
+    """Describe each fitted segment: trips, mean pickup hour, distance, fare, party size and
+    the share of trips touching an airport, to interpret what the clusters stand for."""
+    trips = clean_trip_rows(spark, data_dir)
+    labelled = segments.assign_segments(segments.fit_segments(trips, k=k, seed=seed), trips)
+    return segments.segment_profiles(labelled)
