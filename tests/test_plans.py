@@ -37,7 +37,8 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
         assert needle in pushed
 
 
-@pytest.mark.parametrize("query", [ts.monthly_revenue_share, ts.trips_by_airport, ts.revenue_by_airport])
+@pytest.mark.parametrize("query", [ts.monthly_revenue_share, ts.trips_by_airport, ts.revenue_by_airport,
+                                   views.daily_timeline])
 def test_single_scan(spark, small_dir, query):
     text = plan_text(query(spark, small_dir))
     assert text.count("FileScan parquet") == 1
