@@ -40,8 +40,11 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("query", [ts.monthly_revenue_share, ts.trips_by_airport, ts.revenue_by_airport,
                                    views.daily_timeline])
 def test_single_scan(spark, small_dir, query):
-    text = plan_text(query(spark, small_dir))
-    assert text.count("FileScan parquet") == 1
+    df = query(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # in the final plan a repeated branch appears as a reused exchange, not a second scan
+    assert final.count("FileScan parquet") == 1
 
 
 def test_rasters_scan_each_layout_once(spark, small_dir):
