@@ -50,9 +50,12 @@ def test_single_scan(spark, small_dir, query):
 def test_rasters_scan_each_layout_once(spark, small_dir):
     from tripspark.operators.raster import density_raster
 
-    text = plan_text(density_raster(views.coordinate_trips(spark, small_dir)))
-    # four coordinate layouts; the overall layer re-aggregates the per-company result
-    assert len(set(re.findall(r"(\w+_trips_v\d)\.parquet", text))) == 4
+    df = density_raster(views.coordinate_trips(spark, small_dir))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # four coordinate layouts; the overall layer re-aggregates the per-company result, whose
+    # shuffle is reused rather than recomputed
+    assert final.count("FileScan parquet") == 4 and "ReusedExchange" in final
 
 
 def test_grid_lookup_is_a_broadcast_join(spark, small_dir, scratch):
