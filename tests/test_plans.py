@@ -38,7 +38,7 @@ def test_cleaning_filters_reach_the_scan(spark, small_dir):
 
 
 @pytest.mark.parametrize("query", [ts.monthly_revenue_share, ts.trips_by_airport, ts.revenue_by_airport,
-                                   views.daily_timeline])
+                                   views.daily_timeline, ts.category_slices])
 def test_single_scan(spark, small_dir, query):
     df = query(spark, small_dir)
     df.collect()

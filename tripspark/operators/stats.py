@@ -318,15 +318,23 @@ def revenue_by_airport(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def category_slices(trips: DataFrame) -> DataFrame:
-    """Chart slices: card, cash and dispute trips per year; rate codes 1-3 over all years."""
-    pay = (trips.where(F.col("payment_type").isin(1, 2, 4))
-           .groupBy(C.pickup_year().alias("year"), F.col("payment_type").alias("code"))
-           .agg(F.count(F.lit(1)).alias("trips"))
-           .select(F.lit("payment").alias("slice"), "year", "code", "trips"))
-    rate = (trips.where(F.col("ratecode_id").isin(1, 2, 3))
-            .groupBy(F.col("ratecode_id").alias("code")).agg(F.count(F.lit(1)).alias("trips"))
-            .select(F.lit("ratecode").alias("slice"), F.lit(None).cast("int").alias("year"), "code", "trips"))
-    return pay.unionByName(rate)
+    """Chart slices: card, cash and dispute trips per year; rate codes 1-3 over all years.
+
+    One grouping-sets aggregate over (year, payment type) and (rate code) reads the trips
+    once; codes outside the slices become null keys and are dropped afterwards.
+    """
+    pay = F.when(F.col("payment_type").isin(1, 2, 4), F.col("payment_type"))
+    rate = F.when(F.col("ratecode_id").isin(1, 2, 3), F.col("ratecode_id"))
+    keyed = trips.select(C.pickup_year().alias("year"), pay.alias("pay"), rate.alias("rate"))
+    agg = keyed.groupingSets([["year", "pay"], ["rate"]], "year", "pay", "rate").agg(
+        F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid"))
+    # grouping id 1: by (year, payment type); 6: by rate code alone
+    payment = F.col("gid") == 1
+    kept = agg.where((payment & F.col("pay").isNotNull()) | ((F.col("gid") == 6) & F.col("rate").isNotNull()))
+    return kept.select(F.when(payment, F.lit("payment")).otherwise(F.lit("ratecode")).alias("slice"),
+                       F.when(payment, F.col("year")).cast("int").alias("year"),
+                       F.when(payment, F.col("pay")).otherwise(F.col("rate")).cast("int").alias("code"),
+                       "trips")
 
 
 def zone_company_dominance(trips: DataFrame, since_year: int = 2014) -> DataFrame:
