@@ -74,3 +74,13 @@ def test_levels_use_interpolated_quartiles(spark):
                               "pickup_location_id int, activity double")
     got = {r["pickup_location_id"]: r["activity_level"] for r in graph.zone_levels(m, ["activity"]).collect()}
     assert got == {1: "LOW", 2: "MEDIUM", 3: "MEDIUM", 4: "HIGH", 5: None}
+
+
+def test_graph_written_from_one_aggregate_matches_direct_edges(spark, odd_dir, scratch):
+    from tests.conftest import assert_frames_match
+    from tripspark.plans.trip_statistics import clean_trip_rows
+
+    views.zone_graph_nodes(spark, odd_dir, f"{scratch}/graph")
+    stored = spark.read.parquet(f"{scratch}/graph/edges").toPandas()
+    direct = graph.graph_edges(clean_trip_rows(spark, odd_dir)).toPandas()
+    assert_frames_match(stored, direct)

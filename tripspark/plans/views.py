@@ -67,14 +67,16 @@ def zone_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_graph_nodes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Every zone as a node with activity, distance, duration, speed and fare levels.
 
-    Nodes and edges are written together as one graph (two Parquet tables in one folder);
-    the nodes are returned.
+    Nodes and edges are written together as one graph (two Parquet tables in one folder) from
+    one stored aggregate of the trips (per zone and per zone pair); the nodes are returned.
     """
     trips = clean_trip_rows(spark, data_dir)
-    nodes = graph.graph_nodes(trips, read_table(spark, data_dir, "taxi_zones"))
     target = out_path or work_folder(spark, "zone-graph")
+    graph.flow_aggregates(trips).write.mode("errorifexists").parquet(f"{target}/flows")
+    flows = spark.read.parquet(f"{target}/flows")
+    nodes = graph.graph_nodes(trips, read_table(spark, data_dir, "taxi_zones"), graph.measures_from_flows(flows))
     nodes.write.mode("errorifexists").parquet(f"{target}/nodes")
-    graph.graph_edges(trips).write.mode("errorifexists").parquet(f"{target}/edges")
+    graph.graph_edges(trips, pairs=graph.pairs_from_flows(flows)).write.mode("errorifexists").parquet(f"{target}/edges")
     return spark.read.parquet(f"{target}/nodes")
 
 
