@@ -13,26 +13,33 @@ from tripspark.session import table_path, work_folder
 from tripspark.streaming import trips as st
 
 
-def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "common_trips")).schema
-    return st.trip_stream(spark, data_dir, schema, glob="common_trips.parquet")
+    return st.trip_stream(spark, data_dir, schema, glob="common_trips.parquet",
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
-    """Clean common trips as a stream into a partitioned table; return the committed rows."""
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean common trips as a stream into a partitioned table; return the committed rows.
+
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog of files waits.
+    """
     root = work_folder(spark, "stream-clean") if out_path is None or checkpoint is None else None
     out = out_path or f"{root}/table"
     ckpt = checkpoint or f"{root}/checkpoint"
-    st.stream_clean(_source(spark, data_dir), out, ckpt).awaitTermination()
+    st.stream_clean(_source(spark, data_dir, max_files_per_trigger), out, ckpt).awaitTermination()
     return st.read_clean_table(spark, out)
 
 
 def stream_daily_pickups(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
-    """Keep clean trips per pickup day from a stream of common trips; return the newest table."""
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep clean trips per pickup day from a stream of common trips; return the newest table.
+
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog of files waits.
+    """
     root = work_folder(spark, "stream-daily") if out_path is None or checkpoint is None else None
     out = out_path or f"{root}/table"
     ckpt = checkpoint or f"{root}/checkpoint"
-    st.stream_daily_pickups(_source(spark, data_dir), out, ckpt).awaitTermination()
+    st.stream_daily_pickups(_source(spark, data_dir, max_files_per_trigger), out, ckpt).awaitTermination()
     return st.read_daily_pickups(spark, out)
