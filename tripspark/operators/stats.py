@@ -481,3 +481,11 @@ def split_shared_measures(combined: DataFrame, names: Sequence[str], by: Sequenc
         out[name] = combined.select(*[F.col(a) for a, _ in stat.keys], *by,
                                     *[F.col(f"{name}__{a}").alias(a) for a, _ in stat.measures])
     return out
+
+
+def airport_trips_by_hour(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trips per pickup hour for each airport class (classes overlap), from one aggregate."""
+    classes = airport_classes()
+    agg = trips.groupBy(C.pickup_hour().alias("pickup_hour"), *by).agg(
+        *[F.count_if(p).alias(n) for n, p in classes])
+    return agg.unpivot(["pickup_hour", *by], [n for n, _ in classes], "airport_class", "trips")

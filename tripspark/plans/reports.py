@@ -35,6 +35,7 @@ def _special_statistics(members: DataFrame) -> dict[str, StatisticFn]:
         "rank_destinations": lambda t, by: stats.rank_destinations(t, by=by),
         "trips_by_airport": lambda t, by: stats.trips_by_airport(t, by=by),
         "revenue_by_airport": lambda t, by: stats.revenue_by_airport(t, by=by),
+        "airport_trips_by_hour": lambda t, by: stats.airport_trips_by_hour(t, by=by),
         "borough_destinations": lambda t, by: stats.borough_destinations(t, members, by=by),
         "borough_destinations_by_hour": lambda t, by: stats.borough_destinations(t, members, by_hour=True, by=by),
         "approx_trip_quantiles_by_year": lambda t, by: stats.approx_trip_quantiles_by_year(t, by=by),

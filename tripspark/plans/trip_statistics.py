@@ -184,3 +184,8 @@ def cleaning_rule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripspark.operators.cleaning import rule_rejections
 
     return rule_rejections(read_common_trips(spark, data_dir))
+
+
+def airport_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup hour for each airport class and for trips touching none."""
+    return stats.airport_trips_by_hour(clean_trip_rows(spark, data_dir))
