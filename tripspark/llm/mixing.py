@@ -151,13 +151,14 @@ def _slots(spark, blocks: np.ndarray, quota: np.ndarray, seed: int) -> DataFrame
                 yield pd.DataFrame({"shard": shard, "slot": source * SHARD_BLOCKS + np.arange(n), "source_no": origin,
                                     "block": block})
 
-    return numbered.filter("n > 0").mapInPandas(fill, "shard long, slot long, source_no int, block long")
+    spread = numbered.filter("n > 0").repartition(shards // 16 + 1, "shard")  # few rows here stand for many blocks
+    return spread.mapInPandas(fill, "shard long, slot long, source_no int, block long")
 
 
 def words_taken(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken (words used, repeats counted)."""
     mix = plan_mix(docs, seed, block_words)
-    uses = mix.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = mix.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses")).hint("merge")  # too large to broadcast
     last = F.expr(f"(start + size - 1) div {block_words}")
     spans = mix.docs.filter("size > 0").select(
         "row", "source_no", "start", "size",
@@ -190,4 +191,4 @@ def mixed_blocks(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WOR
     whole = (pieces.groupBy("source_no", "block")
              .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("place", "doc_id", "text"))).alias("p"))
              .select("source_no", "block", "source", F.col("p.doc_id").alias("doc_ids"), F.array_join("p.text", " ").alias("text")))
-    return mix.slots.join(whole, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
+    return mix.slots.hint("merge").join(whole, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
