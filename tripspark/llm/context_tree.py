@@ -5,8 +5,8 @@ context, from none to the ``DEPTH`` bytes before it, and the contexts form a tre
 a node half of its own estimate and half of its children's, which mixes all depths by how well
 each predicted the training texts.
 
-Texts are dealt to blocks. A block asks for each of its byte strings (context and byte) only
-once, so the model stays distributed: what crosses the network is counts and answers.
+Texts are packed into blocks. A block asks for each of its byte strings (context and byte) only
+once, so the model stays distributed: what crosses the network is counts and answers, as arrays.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ DEPTH = 5
 END = 255
 """A byte that UTF-8 never uses ends each text and fills the context before it."""
 BLOCK_BYTES, PART_BYTES = 1 << 24, 1 << 21
-GROUP_STRINGS = 50_000
+MAX_PARTS, TOGETHER = 4096, 2000
+"""The model lies in at most so many parts; a task answers so many blocks for one part."""
 END_WORD = b"\n"
 HALF = np.log(0.5)
 
@@ -112,41 +114,86 @@ class Decisions:
         return known, left, last
 
 
-def string_scores(counts: DataFrame) -> DataFrame:
-    """key and value (log10 probability of the byte after its context) for byte strings (key, n)."""
-    # trees below two bytes of context are independent; a task takes several
-    near = F.pmod(F.hash(F.expr("(key >> 8) & 65535")), F.lit(counts.count() // GROUP_STRINGS + 1))
-
-    def roots(group: pd.DataFrame) -> pd.DataFrame:
-        codes, n, rows = group["key"].to_numpy(), group["n"].to_numpy(float), []
-        for bit in range(8):
-            tree = Decisions(codes, n, bit, 2)
-            first = np.unique(tree.at[2], return_index=True)[1]
-            rows.append(pd.DataFrame({"near": codes[first] >> 8 & 255, "node": tree.node[first], "weighted": tree.weighted[2]}))
-        return pd.concat(rows)
-
-    # the top of the tree has at most 256 x 256 cells, whatever the corpus
-    table = np.zeros((256, 256))
-    for near_byte, byte, n in (counts.groupBy(F.expr("(key >> 8) & 255").alias("near"), F.expr("key & 255").alias("byte"))
-                               .agg(F.sum("n")).collect()):
-        table[near_byte, byte] = n
-    below = np.zeros((256, 256))
-    for near_byte, node, weighted in (counts.groupBy(near.alias("tree")).applyInPandas(roots, "near int, node int, weighted double")
-                                      .groupBy("near", "node").agg(F.sum("weighted")).collect()):
-        below[near_byte, node] = weighted
-    start = _top_mixture(table, below)
-
-    def score(group: pd.DataFrame) -> pd.DataFrame:
-        codes, n = group["key"].to_numpy(), group["n"].to_numpy(float)
-        total, context = np.zeros(len(codes)), codes >> 8 & 255
-        for bit in range(8):
-            tree = Decisions(codes, n, bit, 2)
-            known, left, last = (part[context, tree.node] for part in start)
-            chance = tree.mix(range(2, DEPTH + 1), known, left, last)[0]
-            total += np.log10(np.where(tree.one == 1, chance, 1 - chance))
-        return pd.DataFrame({"key": codes, "value": total})
-
-    return counts.groupBy(near.alias("tree")).applyInPandas(score, "key long, value double")
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that holds each key; trees below two bytes of context stay whole."""
+    spread = np.where(keys < 0, keys, (keys >> 8 & 65535) * 40503 + 1)
+    return (spread ^ spread >> 13) % parts
+
+
+def _canonical(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order by part and key, and where each part starts in it."""
+    part = part_of(keys, parts)
+    order = np.lexsort((keys, part))
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    return np.diff(keys, prepend=0).tobytes()  # sorted keys have small differences, which compress
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.int64))
+
+
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    at, own = pd.factorize(np.concatenate(keys))
+    return own, np.bincount(at, np.concatenate(counts), len(own))
+
+
+def block_keys(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct byte strings and words of a block, with their counts in the texts to learn from."""
+    keys, counts = [], []
+    for low, high in _parts(texts):
+        codes, lengths = byte_strings(texts[low:high])
+        at, own = pd.factorize(codes)
+        keys.append(own)
+        counts.append(np.bincount(at, np.repeat(learn[low:high], lengths), len(own)))
+    words = Counter(), Counter()
+    for text, learned in zip(texts, learn.tolist()):
+        words[learned].update(text.lower().split() + [END_WORD])
+    for learned, seen in enumerate(words):
+        keys.append(np.fromiter(map(word_key, seen), np.int64, len(seen)))
+        counts.append(np.fromiter(seen.values(), float, len(seen)) * learned)
+    return _add_up(keys, counts)
+
+
+def _strings(totals: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for part, keys, n in zip(totals["part"], totals["keys"], totals["n"]):
+        yield part, _unpack(keys), np.frombuffer(n, np.int64).astype(float)
+
+
+def _tree_top(totals: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mixture over no context and one byte of it; at most 256 x 256 cells reach the driver."""
+    def tops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, keys, n in _strings(batch):
+                codes, n = keys[keys >= 0], n[keys >= 0]
+                yield pd.DataFrame({"near": codes >> 8 & 255, "node": codes & 255, "value": n, "tree": False})
+                for bit in range(8):
+                    tree = Decisions(codes, n, bit, 2)
+                    first = np.unique(tree.at[2], return_index=True)[1]
+                    yield pd.DataFrame({"near": codes[first] >> 8 & 255, "node": tree.node[first], "value": tree.weighted[2], "tree": True})
+
+    table, below = np.zeros((256, 256)), np.zeros((256, 256))
+    for near, node, tree, value in (totals.select("part", "keys", "n").mapInPandas(tops, "near int, node int, value double, tree boolean")
+                                    .groupBy("near", "node", "tree").agg(F.sum("value")).collect()):
+        (below if tree else table)[near, node] = value
+    return _top_mixture(table, below)
+
+
+def string_scores(keys: np.ndarray, n: np.ndarray, top: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of the byte after its context for each byte string; a word keeps its count."""
+    strings = keys >= 0
+    codes, n_strings = keys[strings], n[strings]
+    total, context = np.zeros(len(codes)), codes >> 8 & 255
+    for bit in range(8):
+        tree = Decisions(codes, n_strings, bit, 2)
+        known, left, last = (x[context, tree.node] for x in top)
+        chance = tree.mix(range(2, DEPTH + 1), known, left, last)[0]
+        total += np.log10(np.where(tree.one == 1, chance, 1 - chance))
+    values = n.copy()
+    values[strings] = total
+    return values.astype(np.float32)
 
 
 def _top_mixture(table: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,52 +230,88 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", (id_remainder(F.col("doc_id"), 10) == 0).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-
-    def ask(group: pd.DataFrame) -> pd.DataFrame:
-        data, learn = [_bytes(t) for t in group["text"]], ~group["held_out"].to_numpy()
-        keys, counts = [], []
-        for low, high in _parts(data):
-            codes, lengths = byte_strings(data[low:high])
-            at, own = pd.factorize(codes)
-            keys.append(own)
-            counts.append(np.bincount(at, np.repeat(learn[low:high], lengths), len(own)))
-        words = Counter(), Counter()
-        for text, learned in zip(data, learn.tolist()):
-            words[learned].update(text.lower().split() + [END_WORD])
-        for learned, seen in enumerate(words):
-            keys.append(np.fromiter(map(word_key, seen), np.int64, len(seen)))
-            counts.append(np.fromiter(seen.values(), float, len(seen)) * learned)
-        at, own = pd.factorize(np.concatenate(keys))
-        return pd.DataFrame({"block": group["block"].iloc[0], "key": own, "n": np.bincount(at, np.concatenate(counts)).astype(np.int64)})
-
-    asked = settle(texts.groupBy("block").applyInPandas(ask, "block long, key long, n long"), "model-counts")
-    counts = settle(asked.groupBy("key").agg(F.sum("n").alias("n")), "model-totals")
-    words = counts.filter("key < 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = string_scores(counts.filter("key >= 0")).union(words.select("key", F.col("n").cast("double")))
-    answers = asked.select("block", "key").join(values, "key")
+    parts = min(size // BLOCK_BYTES + 1, MAX_PARTS)
+    groups = size // BLOCK_BYTES // TOGETHER + 1
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, held, data, length = [], [], [], 0
+
+        def block() -> pd.DataFrame:
+            keys, counts = block_keys(data, ~np.array(held, bool))
+            order, edges = _canonical(keys, parts)
+            keys, counts = keys[order], counts[order].astype(np.int64)
+            asked = [{"part": i, "keys": _pack(keys[a:b]), "n": counts[a:b].tobytes()}
+                     for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+            packed = zstandard.compress(bytes([END]).join(data))
+            return pd.DataFrame({"ids": [ids], "held": [held], "texts": [packed], "asked": [asked]})
+
+        for batch in batches:
+            for doc_id, text, held_out in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["held_out"]):
+                ids.append(None if doc_id is pd.NA else int(doc_id))
+                held.append(bool(held_out))
+                data.append(_bytes(text))
+                length += len(data[-1])
+                if length >= BLOCK_BYTES:
+                    yield block()
+                    ids, held, data, length = [], [], [], 0
+        if data:
+            yield block()
+
+    blocks = settle(texts.mapInPandas(pack, "ids array<long>, held array<boolean>, texts binary, "
+                                            "asked array<struct<part:int,keys:binary,n:binary>>")
+                    .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    asked = blocks.select("block", F.pmod(F.hash("block"), F.lit(groups)).alias("group"), F.explode("asked").alias("a")).select("block", "group", "a.*")
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = _add_up([_unpack(k) for k in rows["keys"]], [np.frombuffer(c, np.int64) for c in rows["n"]])
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order].astype(np.int64)
+        words = n[keys < 0]
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [_pack(keys)], "n": [n.tobytes()],
+                             "tokens": words.sum(), "distinct": (words > 0).sum()})
+
+    added = "part int, keys binary, n binary, tokens long, distinct long"
+    sums = asked.groupBy("part", "group").applyInPandas(add, added)
+    totals = settle(sums.groupBy("part").applyInPandas(add, added) if groups > 1 else sums, "model-counts")
+    tokens, distinct = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     floor = 0.1 * (distinct + 1) + tokens
+    top = _tree_top(totals)
+
+    def value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, keys, n in _strings(batch):
+                yield pd.DataFrame({"part": [part], "keys": [_pack(keys)], "values": [string_scores(keys, n, top).tobytes()]})
+
+    model = (totals.select("part", "keys", "n").mapInPandas(value, "part int, keys binary, values binary")
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+
+    def answer(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        keys, values = _unpack(model["keys"].iloc[0]), np.frombuffer(model["values"].iloc[0], np.float32)
+        return rows[["block", "part"]].assign(values=[values[np.searchsorted(keys, _unpack(k))].tobytes() for k in rows["keys"]])
+
+    answers = (asked.drop("n").groupBy("part", "group").cogroup(model.groupBy("part", "group"))
+               .applyInPandas(answer, "block long, part int, values binary"))
 
-    def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        data, index, value = [_bytes(t) for t in group["text"]], pd.Index(answers["key"]), answers["value"].to_numpy()
-        scores = []
+    def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        data = zstandard.decompress(block["texts"].iloc[0]).split(bytes([END]))
+        keys = block_keys(data, np.zeros(len(data), bool))[0]
+        index = pd.Index(keys[_canonical(keys, parts)[0]])
+        value = np.frombuffer(b"".join(answers.sort_values("part")["values"]), np.float32).astype(float)
+        scores, rows = [], []
         for low, high in _parts(data):
             codes, lengths = byte_strings(data[low:high])
             scores.append(np.add.reduceat(value[index.get_indexer(codes)], np.cumsum(lengths) - lengths))
-        tokens_of = [t.lower().split() + [END_WORD] for t in data]
-        known = list(set().union(*tokens_of))
-        count = dict(zip(known, value[index.get_indexer(np.fromiter(map(word_key, known), np.int64, len(known)))].tolist()))
-        rows = []
-        for words_of in tokens_of:
-            n = np.fromiter(map(count.__getitem__, words_of), float, len(words_of))
-            rows.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / floor).sum())))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
+            words = [t.lower().split() + [END_WORD] for t in data[low:high]]
+            new = list(set().union(*words))
+            count = dict(zip(new, value[index.get_indexer(np.fromiter(map(word_key, new), np.int64, len(new)))].tolist()))
+            for own in words:
+                n = np.fromiter(map(count.__getitem__, own), float, len(own))
+                rows.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / floor).sum())))
         total = np.concatenate(scores)
-        return out.assign(doc_id=group["doc_id"].astype("Int64").to_numpy(), held_out=group["held_out"].to_numpy(), train_tokens=tokens,
-                          score=total, bits_per_byte=-total / np.log10(2) / np.array([len(t) + 1 for t in data]))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"]).assign(
+            doc_id=pd.array([None if pd.isna(i) else int(i) for i in block["ids"].iloc[0]], "Int64"), held_out=list(block["held"].iloc[0]),
+            train_tokens=tokens, score=total, bits_per_byte=-total / np.log10(2) / np.array([len(t) + 1 for t in data]))
 
-    return (texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    return (blocks.select("block", "ids", "held", "texts").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double, bits_per_byte double"))
