@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripspark.llm.tables import settle
-from tripspark.session import work_folder
+from tripspark.session import broadcast_if_small, work_folder
 
 BLOCK_LINES = 512
 MIN_REVISIT_BYTES = 100
 READ_AHEAD = 1 << 20
+MAX_BROADCAST_DIGESTS = 500_000
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 
 
@@ -98,7 +99,7 @@ def write_archive(pages: DataFrame, shards: int | None = None) -> DataFrame:
     full = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     repeated = (full.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    rows = _keyed(full.join(repeated, "digest", "left")).select("key", "sort_id", "page_id", "url", "html", "digest", "original")
+    rows = _keyed(full.join(broadcast_if_small(repeated, MAX_BROADCAST_DIGESTS), "digest", "left")).select("key", "sort_id", "page_id", "url", "html", "digest", "original")
     parts = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,5 +209,5 @@ def look_up(shards: DataFrame, wanted: DataFrame) -> DataFrame:
 
     keys = _keyed(wanted.select("page_id", "url")).select("key", "sort_id").distinct()
     return (keys.withColumn("shard", shard_of("key", "sort_id")).filter("shard >= 0")
-            .repartition("shard").sortWithinPartitions("shard", "key", "sort_id").select("shard", "key", "sort_id")
+            .repartition(max(1, len(known)), "shard").sortWithinPartitions("shard", "key", "sort_id").select("shard", "key", "sort_id")
             .mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))

@@ -26,7 +26,7 @@ from tripspark.llm.tables import id_remainder, settle
 DEPTH = 5
 END = 255
 """A byte that UTF-8 never uses ends each text and fills the context before it."""
-BLOCK_BYTES, PART_BYTES = 1 << 24, 1 << 21
+BLOCK_BYTES, PART_BYTES = 12 << 20, 1 << 20
 MAX_PARTS, TOGETHER = 4096, 2000
 """The model lies in at most so many parts; a task answers so many blocks for one part."""
 END_WORD = b"\n"
