@@ -126,11 +126,21 @@ def test_grid_assignment_on_coordinates(spark, small_dir, scratch):
                                "lon double, lat double")
     out = geo.assign_zone_grid(df, index, "lon", "lat", "zone").collect()
     assert out[1]["zone"] == -1 and out[2]["zone"] == -1
-    exact = geo.assign_zone_exact(geo.project_points(df, "lon", "lat"), vertices).collect()
-    # points far from any border agree with the exact answer
-    assert out[0]["zone"] in (exact[0]["location_id"], -1) or out[0]["zone"] > 0
     assert df.count() == len(out)
 
+    points = spark.read.parquet(f"{small_dir}/yellow_trips_v1.parquet")
+    lon, lat = (next(c for c in points.columns if c.strip().lower() in names)
+                for names in (("start_lon", "pickup_longitude"), ("start_lat", "pickup_latitude")))
+    points = points.select(F.monotonically_increasing_id().alias("id"), F.col(lon).alias("lon"), F.col(lat).alias("lat"))
+    points = points.where(geo.valid_coordinates("lon", "lat"))
+    exact = geo.assign_zone_exact(geo.project_points(points, "lon", "lat"), vertices, out="exact")
+    both = geo.assign_zone_grid(points, index, "lon", "lat", "zone").join(exact.select("id", "exact", "x", "y"), "id")
+    ext = index.extent
+    cell = (F.floor((F.col("y") - ext.min_y) / (ext.height / 200)) * 200 + F.floor((F.col("x") - ext.min_x) / (ext.width / 200)))
+    inner = geo.cell_status(spark, vertices, ext, 200).where("not boundary").select("tile_id")
+    away = both.withColumn("tile_id", cell).join(inner, "tile_id")  # no zone border crosses these cells
+    assert away.count() > 50 and away.where("zone <> exact").count() == 0
+
 
 def test_zone_edges_close_rings(spark):
     vertices = spark.createDataFrame(_poly(1, 0, [(0, 0), (4, 0), (0, 3)])[:-1],

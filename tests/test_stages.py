@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripspark.operators.harmonize import harmonize
 from tripspark.plans import stage_jobs
 from tripspark.schema import COMMON_COLUMNS, LAYOUTS, LAYOUTS_BY_NAME
-from tripspark.sources.stages import current_generation, write_parts
+from tripspark.sources.stages import read_part, current_generation, write_parts
 from tripspark.sources.tables import read_layout
 
 
@@ -50,9 +50,9 @@ def test_resume_after_stop_writes_each_part_once(spark, scratch):
     with pytest.raises(RuntimeError):
         write_parts(spark, root, [("a", writer("a")), ("b", writer("b", fail=True))])
     assert current_generation(spark, root) is None
-    gen = write_parts(spark, root, [("a", writer("a")), ("b", writer("b"))])
+    write_parts(spark, root, [("a", writer("a")), ("b", writer("b"))])
     assert calls == ["a", "b", "b"]
-    assert spark.read.parquet(f"{gen}/a").count() == 3 and spark.read.parquet(f"{gen}/b").count() == 3
+    assert read_part(spark, root, "a").count() == 3 and read_part(spark, root, "b").count() == 3
 
 
 def test_harmonize_all_layouts_keeps_every_row(spark, small_dir, scratch):
@@ -101,11 +101,11 @@ def test_clean_stage_resumes_when_rows_are_written_but_audit_is_not(spark, odd_d
 
     root = f"{scratch}/clean"
     trips = read_common_trips(spark, odd_dir)
-    # a run stopped after the clean rows were moved into place but before the audit part
+    # a run stopped after the clean rows were complete but before the audit part
     with pytest.raises(RuntimeError):
         write_parts(spark, root, [("clean_trips", lambda p: stage_jobs.apply_cleaning(trips).write.parquet(p)),
                                   ("cleaning_audit", lambda p: (_ for _ in ()).throw(RuntimeError("stopped")))])
     counts = stage_jobs.clean_trip_stage(spark, trips, root)
     assert counts["rows_before"] == _rows(os.path.join(odd_dir, "common_trips.parquet"))
-    stored = spark.read.parquet(current_generation(spark, root) + "/clean_trips")
+    stored = read_part(spark, root, "clean_trips")
     assert counts["rows_after"] == stored.count()

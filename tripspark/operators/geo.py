@@ -267,6 +267,8 @@ def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: s
         decided = F.when(F.col("__cell").isNull(), F.lit(-1)).when(~F.col("__cell_boundary"), F.col("__cell_zone"))
     else:
         decided = F.lit(None).cast("int")
+    # only points still open look for edges
+    keyed = keyed.withColumn("__tile", F.when(decided.isNull(), F.col("__tile")))
     joined = keyed.join(search, keyed["__tile"] == search["__search_tile"], "left")
     zone = F.coalesce(decided, F.when(F.col("__cands").isNull(), F.lit(-1)).otherwise(test))
     return joined.withColumn(out, zone.cast("int")).drop(

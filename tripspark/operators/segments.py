@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
@@ -82,8 +83,16 @@ def feature_array(model: PipelineModel, trips: DataFrame) -> DataFrame:
 
 
 def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    Rows read from files are drawn by a hash of their place in the file, so the same seed gives the
+    same rows however Spark splits the files. Other rows are drawn by Spark's own sampling.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
+    try:
+        return trips.where(F.shiftrightunsigned(place, 11) < int(fraction * (1 << 53)))
+    except AnalysisException:
+        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def fit_segments(trips: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
@@ -140,7 +149,7 @@ def elbow_curve(trips: DataFrame, ks: Sequence[int] = tuple(range(7, 20)), max_i
     The two samples are drawn once, featurised once with stages fitted on the training
     sample, and persisted; only k-means is refitted per k.
     """
-    train = sample_trips(trips, train_fraction, seed)
+    train = sample_trips(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
     evaluate = sample_trips(trips, eval_fraction, seed + 1)
     feats = Pipeline(stages=feature_stages()).fit(train)
     train_f = feats.transform(train).select("features").persist(StorageLevel.MEMORY_AND_DISK)
@@ -152,6 +161,7 @@ def elbow_curve(trips: DataFrame, ks: Sequence[int] = tuple(range(7, 20)), max_i
             error = clustering_cost(model, eval_f).first()["error"]
             rows.append((int(k), float(error) if error is not None else None))
     finally:
+        train.unpersist()
         train_f.unpersist()
         eval_f.unpersist()
     return trips.sparkSession.createDataFrame(rows, "k int, error double")

@@ -373,7 +373,7 @@ QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.99)
 
 
 def approx_trip_quantiles_by_year(trips: DataFrame, probabilities: Sequence[float] = QUANTILE_PROBABILITIES,
-                                  accuracy: int = 10000, by: Sequence[str] = ()) -> DataFrame:
+                                  accuracy: int = 1000, by: Sequence[str] = ()) -> DataFrame:
     """Approximate quantiles of duration (s), distance and total per year, one sketch each.
 
     ``percentile_approx`` keeps a bounded summary per group (rank error about 1 / accuracy),

@@ -18,6 +18,7 @@ from tripspark.operators import stats, timeline
 from tripspark.operators.cleaning import airport_trips
 from tripspark.operators.segments import assign_segments, fit_segments
 from tripspark.plans.stage_jobs import clean_trip_stage
+from tripspark.schema import CLEAN_COLUMNS
 from tripspark.session import work_folder
 from tripspark.sources.sinks import write_result_csv
 from tripspark.sources.stages import read_part
@@ -104,16 +105,20 @@ def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame
 
 
 def _clean_stage(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    stage = f"{root}/clean-stage"
-    clean_trip_stage(spark, read_common_trips(spark, data_dir), stage)
-    return read_part(spark, stage, "clean_trips").drop("year")
+    stage, trips = f"{root}/clean-stage", read_common_trips(spark, data_dir)
+    clean_trip_stage(spark, trips, stage)
+    return read_part(spark, stage, "clean_trips", trips.select(*CLEAN_COLUMNS).schema).select(*CLEAN_COLUMNS)
 
 
 def global_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
-                  share_scans: bool = True) -> DataFrame:
-    """Run the whole catalogue over clean trips; one CSV per statistic. Returns what was written."""
+                  share_scans: bool = True, trips: DataFrame | None = None) -> DataFrame:
+    """Run the whole catalogue over clean trips; one CSV per statistic. Returns what was written.
+
+    Pass ``trips`` to report on a stage that is already stored, or on uncleaned trips to choose
+    cut-offs; otherwise the common trips are cleaned first.
+    """
     root = out_path or work_folder(spark, "global-report")
-    trips = _clean_stage(spark, data_dir, root)
+    trips = _clean_stage(spark, data_dir, root) if trips is None else trips
     members = read_table(spark, data_dir, "borough_members")
     results = catalogue(trips, members, shared_path=f"{root}/shared" if share_scans else None,
                         parallelism=parallelism)
@@ -129,7 +134,7 @@ def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     model = fit_segments(trips, k=k, seed=seed)
     labelled = assign_segments(model, trips)
     labelled.write.mode("errorifexists").partitionBy("cluster").parquet(f"{root}/clustered-stage")
-    clustered = spark.read.parquet(f"{root}/clustered-stage")
+    clustered = spark.read.schema(labelled.schema).parquet(f"{root}/clustered-stage")
     members = read_table(spark, data_dir, "borough_members")
     results = catalogue(clustered, members, by=("cluster",),
                         shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism)
@@ -145,7 +150,7 @@ def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     airport.write.mode("errorifexists").parquet(f"{root}/airport-stage")
     members = read_table(spark, data_dir, "borough_members")
     results = {f"airport_{name}": df for name, df in
-               catalogue(spark.read.parquet(f"{root}/airport-stage"), members,
+               catalogue(spark.read.schema(airport.schema).parquet(f"{root}/airport-stage"), members,
                          shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism).items()}
     results["trips_by_airport"] = stats.trips_by_airport(trips)
     results["revenue_by_airport"] = stats.revenue_by_airport(trips)

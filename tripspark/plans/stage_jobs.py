@@ -16,7 +16,7 @@ from tripspark.operators.harmonize import decode_legacy_codes as decode_pairs, h
 from tripspark.schema import CLEAN_COLUMNS, COMMON_COLUMNS, LAYOUTS, LAYOUTS_BY_NAME, ZONED_LAYOUTS, Layout
 from tripspark.session import work_folder
 from tripspark.sources.sinks import write_stage
-from tripspark.sources.stages import read_part, write_parts
+from tripspark.sources.stages import part_path, read_part, write_parts
 from tripspark.sources.tables import read_common_trips, read_layout, read_table
 
 
@@ -39,7 +39,7 @@ def ingest_raw_layouts(spark: SparkSession, data_dir: str, stage_path: str | Non
     root = stage_path or work_folder(spark, "raw-stage")
     gen = write_parts(spark, root, [(lay.name, _raw_writer(spark, data_dir, lay)) for lay in LAYOUTS],
                       overwrite=overwrite, parallelism=len(LAYOUTS))
-    counts = [spark.read.parquet(f"{gen}/{lay.name}").groupBy("company", "year").count()
+    counts = [spark.read.schema("company string, year int").parquet(part_path(spark, gen, lay.name)).groupBy("company", "year").count()
               .select(F.lit(lay.name).alias("layout"), "company", F.col("year").cast("int"),
                       F.col("count").alias("rows"))
               for lay in LAYOUTS]
@@ -52,16 +52,17 @@ def _common_writer(frame: DataFrame):
     return write
 
 
-def _read_common_stage(spark: SparkSession, root: str, part: str) -> DataFrame:
-    return read_part(spark, root, part).select(*COMMON_COLUMNS)
+def _store_common_stage(spark: SparkSession, frames: list[DataFrame], stage_path: str | None) -> DataFrame:
+    trips = union_trips(frames)
+    root = stage_path or work_folder(spark, "common-stage")
+    write_parts(spark, root, [("common_trips", _common_writer(trips))])
+    return read_part(spark, root, "common_trips", trips.schema).select(*COMMON_COLUMNS)
 
 
 def harmonize_zoned_layouts(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
     """The two zone-id layouts on the common schema, written as the common stage and read back."""
     frames = [harmonize(read_layout(spark, data_dir, lay), lay) for lay in ZONED_LAYOUTS]
-    root = stage_path or work_folder(spark, "common-stage")
-    write_parts(spark, root, [("common_trips", _common_writer(union_trips(frames)))])
-    return _read_common_stage(spark, root, "common_trips")
+    return _store_common_stage(spark, frames, stage_path)
 
 
 def tile_index_resolver(spark: SparkSession, index: geo.TileIndex):
@@ -86,9 +87,7 @@ def harmonize_all_layouts(spark: SparkSession, data_dir: str, stage_path: str |
         geo.save_tile_index(spark, read_table(spark, data_dir, "zone_vertices"), index_path)
     resolver = tile_index_resolver(spark, geo.load_tile_index(spark, index_path))
     frames = [harmonize(read_layout(spark, data_dir, lay), lay, resolver) for lay in LAYOUTS]
-    root = stage_path or work_folder(spark, "common-stage")
-    write_parts(spark, root, [("common_trips", _common_writer(union_trips(frames)))])
-    return _read_common_stage(spark, root, "common_trips")
+    return _store_common_stage(spark, frames, stage_path)
 
 
 def decode_legacy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def clean_trip_stage(spark: SparkSession, trips: DataFrame, stage_path: str) ->
 
     gen = write_parts(spark, stage_path, [("clean_trips", write_clean), ("cleaning_audit", write_audit)])
     if not counts:
-        row = spark.read.parquet(f"{gen}/cleaning_audit").first()
+        row = spark.read.parquet(part_path(spark, gen, "cleaning_audit")).first()
         counts.update(rows_before=int(row["rows_before"]), rows_after=int(row["rows_after"]))
     return counts
 
@@ -132,8 +131,9 @@ def clean_trip_stage(spark: SparkSession, trips: DataFrame, stage_path: str) ->
 def clean_trips(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
     """Apply the cleaning rules to the common trips and store the clean stage; return it read back."""
     root = stage_path or work_folder(spark, "clean-stage")
-    clean_trip_stage(spark, read_common_trips(spark, data_dir), root)
-    return read_part(spark, root, "clean_trips").select(*CLEAN_COLUMNS)
+    trips = read_common_trips(spark, data_dir)
+    clean_trip_stage(spark, trips, root)
+    return read_part(spark, root, "clean_trips", trips.select(*CLEAN_COLUMNS).schema).select(*CLEAN_COLUMNS)
 
 
 __all__ = ["apply_cleaning", "clean_trip_stage", "clean_trips", "decode_legacy_codes", "harmonize_all_layouts",

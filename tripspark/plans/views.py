@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import graph, raster, stats, timeline
+from tripspark.operators.segments import assign_segments, fit_segments
 from tripspark.plans.trip_statistics import clean_trip_rows
 from tripspark.schema import COORDINATE_LAYOUTS
 from tripspark.session import work_folder
@@ -32,16 +33,16 @@ def density_rasters(spark: SparkSession, data_dir: str, out_path: str | None = N
     target = out_path or work_folder(spark, "density-rasters")
     layers = raster.density_raster(coordinate_trips(spark, data_dir))
     layers.write.mode("errorifexists").partitionBy("trip_end", "company").parquet(target)
-    return spark.read.parquet(target).select("trip_end", "company", "lat_index", "lng_index", "trips", "intensity")
+    return spark.read.schema(layers.schema).parquet(target).select("trip_end", "company", "lat_index", "lng_index", "trips", "intensity")
 
 
 def ride_hail_vs_taxi(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Daily ride-hail trips per parent service on the taxi day axis; also written as CSV."""
-    result = timeline.service_timeline(read_daily_service(spark, data_dir))
-    target = out_path or work_folder(spark, "ride-hail-timeline")
-    write_result_csv(result, target)
-    return (spark.read.schema("date date, parent string, day_index int, trips bigint")
-            .option("header", True).csv(target))
+    computed, stored = timeline.service_timeline(read_daily_service(spark, data_dir)), work_folder(spark, "ride-hail-timeline")
+    computed.write.parquet(stored)
+    result = spark.read.schema(computed.schema).parquet(stored)
+    write_result_csv(result, out_path or work_folder(spark, "ride-hail-csv"))
+    return result
 
 
 def daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,12 @@ def zone_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_edges(clean_trip_rows(spark, data_dir))
 
 
+def zone_graph_edges_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's busiest flows, a flow being a destination and the segment of its trips."""
+    trips = clean_trip_rows(spark, data_dir)
+    return graph.graph_edges(assign_segments(fit_segments(trips), trips), by=("cluster",))
+
+
 def zone_graph_nodes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Every zone as a node with activity, distance, duration, speed and fare levels.
 

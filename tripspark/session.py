@@ -85,17 +85,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename a folder through Hadoop's file system (atomic on HDFS)."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, sorted; one listing on any store."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    return sorted(st.getPath().toString() for st in jpath.getFileSystem(conf).globStatus(jpath) or [])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files rather than one file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(conf).getFileStatus(jpath).isDirectory())
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -12,13 +12,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.functions import columns as C
 from tripspark.operators.cleaning import clean_trips
 from tripspark.schema import CLEAN_COLUMNS, COMMON_COLUMNS
-from tripspark.session import path_exists
+from tripspark.session import matching_paths, path_exists
 
 
 def trip_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
@@ -41,9 +43,13 @@ def stream_clean(trips: DataFrame, out_path: str, checkpoint: str, available_now
     return writer.start(out_path)
 
 
-def read_clean_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The committed rows of a streamed clean table, in the clean column order."""
-    return spark.read.parquet(out_path).select(*CLEAN_COLUMNS)
+def read_clean_table(spark: SparkSession, out_path: str, schema=None) -> DataFrame:
+    """The committed rows of a streamed clean table, in the clean column order.
+
+    With its ``schema`` a table that has no rows yet can be read too.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(out_path).select(*CLEAN_COLUMNS)
 
 
 def daily_pickup_counts(trips: DataFrame) -> DataFrame:
@@ -57,13 +63,8 @@ def _epoch_writer(out_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{out_path.rstrip('/')}/epoch={epoch_id:012d}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        if path_exists(spark, target):
-            target = f"{target}-retry-{spark.sparkContext.applicationId}"
-            if path_exists(spark, f"{target}/_SUCCESS"):
-                return
-        batch.coalesce(1).write.mode("errorifexists").parquet(target)
+        if not matching_paths(spark, f"{target}-*/_SUCCESS"):
+            batch.repartition(1).write.parquet(f"{target}-{uuid.uuid4().hex[:12]}")  # each try has its own folder
     return write
 
 
@@ -78,15 +79,9 @@ def stream_daily_pickups(trips: DataFrame, out_path: str, checkpoint: str, avail
 
 def read_daily_pickups(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest complete epoch of the daily pickup table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = root.getFileSystem(conf)
-    done = sorted(st.getPath().toString() for st in fs.listStatus(root)
-                  if st.getPath().getName().startswith("epoch=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-    if not done:
+    epochs = reversed(matching_paths(spark, f"{out_path.rstrip('/')}/epoch=*"))
+    newest = next((e for e in epochs if path_exists(spark, f"{e}/_SUCCESS")), None)
+    if newest is None:
         raise FileNotFoundError(f"no complete epoch under {out_path}")
-    newest = max(done, key=lambda p: p.rsplit("epoch=", 1)[1].split("-")[0])
-    return spark.read.parquet(newest).select(F.col("year").cast("int"), F.col("day_of_year").cast("int"),
+    return spark.read.schema("year int, day_of_year int, trips bigint").parquet(newest).select(F.col("year").cast("int"), F.col("day_of_year").cast("int"),
                                              F.col("trips").cast("bigint"))
