@@ -175,16 +175,17 @@ def mixed_blocks(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WOR
     mix = plan_mix(docs, seed, block_words, keep_text=True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i:i + 500] for b in batches for i in range(0, len(b), 500)):
+            pieces = []
             for source_no, source, start, doc_id, text in batch.itertuples(index=False):
-                words, at, pieces = text.encode("utf-8", "replace").split(), 0, []
+                words, at = text.encode("utf-8", "replace").split(), 0
                 while at < len(words):
                     block, used = divmod(start + at, block_words)
                     piece = words[at:at + block_words - used]
                     pieces.append((source_no, source, block, used, doc_id, b" ".join(piece).decode()))
                     at += len(piece)
-                yield pd.DataFrame(pieces, columns=["source_no", "source", "block", "place", "doc_id", "text"]).astype(
-                    {"doc_id": "Int64"})
+            yield pd.DataFrame(pieces, columns=["source_no", "source", "block", "place", "doc_id", "text"]).astype(
+                {"doc_id": "Int64"})
 
     pieces = (mix.docs.filter("size > 0").join(mix.texts, "row").select("source_no", "source", "start", "doc_id", "text")
               .mapInPandas(cut, "source_no int, source string, block long, place int, doc_id long, text string"))
