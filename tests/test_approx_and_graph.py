@@ -84,3 +84,14 @@ def test_graph_written_from_one_aggregate_matches_direct_edges(spark, odd_dir, s
     stored = spark.read.parquet(f"{scratch}/graph/edges").toPandas()
     direct = graph.graph_edges(clean_trip_rows(spark, odd_dir)).toPandas()
     assert_frames_match(stored, direct)
+
+
+def test_segment_graph_keeps_flows_ranked_over_all_segments(spark, odd_dir, scratch):
+    trips = _trips(spark, [(1, 2, 5), (1, 3, 4), (2, 1, 1)]).withColumn("cluster", F.lit(0)).unionByName(
+        _trips(spark, [(1, 2, 3), (1, 1, 9)]).withColumn("cluster", F.lit(1)))
+    edges = {(r["source"], r["target"], r["cluster"]): (r["weight"], r["rank"])
+             for r in graph.graph_edges(trips, by=("cluster",)).collect()}
+    assert edges == {(1, 2, 0): (5, 1), (1, 3, 0): (4, 2), (1, 2, 1): (3, 3), (2, 1, 0): (1, 1)}
+    stored = views.segment_flow_edges(spark, odd_dir, f"{scratch}/g")
+    assert stored.columns == ["source", "target", "cluster", "weight", "rank"] and stored.count() > 0
+    assert spark.read.parquet(f"{scratch}/g/nodes").count() > 0

@@ -58,3 +58,36 @@ def test_shared_measures_equal_separate_statistics(spark, odd_dir):
         split = stats.split_shared_measures(stats.shared_measures(trips, group), group)
         for name in group:
             assert_frames_match(split[name].toPandas(), stats.compute(trips, name).toPandas())
+
+
+def test_statistics_of_uncleaned_and_borough_trips(spark, odd_dir, scratch):
+    from tests.conftest import assert_frames_match, duckdb_frame
+    from tripspark.plans.sql import load
+
+    for name in ("uncleaned_trip_statistics", "borough_trip_statistics"):
+        actual = getattr(reports, name)(spark, odd_dir, f"{scratch}/{name}").toPandas()
+        assert_frames_match(actual, duckdb_frame(odd_dir, load(name)))
+
+
+def test_segment_airport_statistics_add_up_to_airport_trips(spark, odd_dir, scratch):
+    from tripspark.operators.cleaning import airport_trips
+
+    got = reports.segment_airport_statistics(spark, odd_dir, f"{scratch}/s").toPandas()
+    airport = airport_trips(clean_trip_rows(spark, odd_dir)).toPandas()
+    for name, values in {"payment_type": airport["payment_type"], "fare_amount": airport["fare_amount"].astype(int),
+                         "pickup_hour": airport["pickup_datetime"].dt.hour}.items():
+        merged = got[got["statistic"] == name].groupby("value")["trips"].sum()
+        assert merged.to_dict() == values.value_counts().to_dict()
+    assert got.groupby(["cluster", "statistic"])["trips"].sum().groupby("cluster").nunique().eq(1).all()
+
+
+def test_statistics_split_by_a_key_equal_those_of_each_part(spark, odd_dir):
+    from tests.conftest import assert_frames_match
+
+    trips = clean_trip_rows(spark, odd_dir).withColumn("cluster", F.col("passenger_count") % 2)
+    split = reports._special_statistics(None)
+    for name in ("zone_company_dominance", "category_slices", "daily_timeline", "pickup_zones_by_company_since_2014"):
+        whole = split[name](trips, ("cluster",))
+        for cluster in (0, 1):
+            alone = split[name](trips.where(F.col("cluster") == cluster), ())
+            assert_frames_match(whole.where(F.col("cluster") == cluster).select(*alone.columns).toPandas(), alone.toPandas())

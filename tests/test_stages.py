@@ -109,3 +109,46 @@ def test_clean_stage_resumes_when_rows_are_written_but_audit_is_not(spark, odd_d
     assert counts["rows_before"] == _rows(os.path.join(odd_dir, "common_trips.parquet"))
     stored = read_part(spark, root, "clean_trips")
     assert counts["rows_after"] == stored.count()
+
+
+def test_quarantine_holds_every_rejected_trip_with_its_reasons(spark, odd_dir, scratch):
+    from collections import Counter
+
+    from tripspark.operators.cleaning import clean_trips, rejected_trips
+    from tripspark.schema import CLEAN_COLUMNS
+    from tripspark.sources.tables import read_common_trips
+
+    trips = read_common_trips(spark, odd_dir)
+    rejected = stage_jobs.quarantine_rejected_trips(spark, odd_dir, f"{scratch}/q")
+    assert rejected.columns == [*COMMON_COLUMNS, "reasons"]
+    assert rejected.where("size(reasons) = 0").count() == 0
+
+    def rows(df):
+        return Counter(map(str, df.select(*CLEAN_COLUMNS).collect()))
+
+    assert rows(rejected) + rows(clean_trips(trips)) == rows(trips)
+
+    good = clean_trips(trips).limit(1).selectExpr("1 AS vendor_id", "'N' AS store_and_forward_flag", "*").select(*COMMON_COLUMNS)
+    cases = [({"fare_amount": "double('NaN')", "taxi_company": "'Yellow'"}, ["fare_amount", "taxi_company"]),
+             ({"dropoff_datetime": "CAST(NULL AS TIMESTAMP_NTZ)"}, ["dropoff_datetime"]),
+             ({"dropoff_datetime": "pickup_datetime - INTERVAL 2 MINUTES"}, ["duration"]),
+             ({"vendor_id": "NULL", "passenger_count": "7"}, ["passenger_count"])]
+    for changes, reasons in cases:
+        changed = good.withColumns({name: F.expr(value) for name, value in changes.items()})
+        assert rejected_trips(changed).first()["reasons"] == reasons
+
+
+def test_rebuilt_clean_trips_count_every_layout(spark, odd_dir, scratch):
+    from tripspark.operators.cleaning import clean_trips
+    from tripspark.operators.harmonize import harmonize
+
+    got = stage_jobs.rebuild_clean_trips(spark, odd_dir, f"{scratch}/r").toPandas()
+    for lay in LAYOUTS:
+        assert got.loc[got["layout"] == lay.name, "rows_in"].sum() == _rows(os.path.join(odd_dir, f"{lay.name}.parquet"))
+    zoned = LAYOUTS_BY_NAME["green_trips_v3"]
+    kept = clean_trips(harmonize(read_layout(spark, odd_dir, zoned), zoned)).count()
+    assert got.loc[got["layout"] == zoned.name, "rows_clean"].sum() == kept
+    gen = current_generation(spark, f"{scratch}/r/clean")
+    assert spark.read.parquet(f"{gen}/clean_trips/*/").count() == got["rows_clean"].sum()
+    again = stage_jobs.rebuild_clean_trips(spark, odd_dir, f"{scratch}/r").toPandas()
+    assert again["rows_in"].sum() == got["rows_in"].sum()

@@ -151,6 +151,27 @@ def rule_rejections(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> Dat
     return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, rejected)")
 
 
+def value_checks(b: CleaningBounds = DEFAULT_BOUNDS) -> dict[str, str]:
+    """The rule that each judged value has to pass, by the value's name."""
+    rules = dict(domain_rules(b) + time_rules(b) + value_rules(b))
+    rule_of = {"taxi_company": "company_known", "pickup_location_id": "pickup_zone_known",
+               "dropoff_location_id": "dropoff_zone_known", "ratecode_id": "ratecode_known",
+               "payment_type": "payment_known", "pickup_datetime": "pickup_in_period",
+               "dropoff_datetime": "dropoff_in_period", "duration": "duration_in_bounds",
+               "passenger_count": "passengers_in_bounds", **{c: f"{c}_in_bounds" for c in b.ranges}}
+    return {value: rules[rule] for value, rule in rule_of.items()}
+
+
+def rejected_trips(trips: DataFrame, b: CleaningBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """The trips that cleaning rejects, unchanged, with ``reasons``: the names of their bad values.
+
+    A missing value is bad; a duration is not judged when one of its ends is missing.
+    """
+    bad = [F.when(~F.coalesce(F.expr(rule), F.lit(value == "duration")), value)
+           for value, rule in sorted(value_checks(b).items())]
+    return trips.where(~is_clean(b)).withColumn("reasons", F.array_compact(F.array(*bad)))
+
+
 def is_airport_trip(pickup: str = "pickup_location_id", dropoff: str = "dropoff_location_id",
                     ratecode: str = "ratecode_id") -> Column:
     """Either end at JFK or LaGuardia, or charged the far-airport rate."""

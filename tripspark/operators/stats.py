@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -317,7 +318,7 @@ def revenue_by_airport(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.unpivot(list(by), [n for n, _ in classes], "airport_class", "revenue")
 
 
-def category_slices(trips: DataFrame) -> DataFrame:
+def category_slices(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Chart slices: card, cash and dispute trips per year; rate codes 1-3 over all years.
 
     One grouping-sets aggregate over (year, payment type) and (rate code) reads the trips
@@ -325,8 +326,8 @@ def category_slices(trips: DataFrame) -> DataFrame:
     """
     pay = F.when(F.col("payment_type").isin(1, 2, 4), F.col("payment_type"))
     rate = F.when(F.col("ratecode_id").isin(1, 2, 3), F.col("ratecode_id"))
-    keyed = trips.select(C.pickup_year().alias("year"), pay.alias("pay"), rate.alias("rate"))
-    agg = keyed.groupingSets([["year", "pay"], ["rate"]], "year", "pay", "rate").agg(
+    keyed = trips.select(*by, C.pickup_year().alias("year"), pay.alias("pay"), rate.alias("rate"))
+    agg = keyed.groupingSets([[*by, "year", "pay"], [*by, "rate"]], *by, "year", "pay", "rate").agg(
         F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid"))
     # grouping id 1: by (year, payment type); 6: by rate code alone
     payment = F.col("gid") == 1
@@ -334,16 +335,16 @@ def category_slices(trips: DataFrame) -> DataFrame:
     return kept.select(F.when(payment, F.lit("payment")).otherwise(F.lit("ratecode")).alias("slice"),
                        F.when(payment, F.col("year")).cast("int").alias("year"),
                        F.when(payment, F.col("pay")).otherwise(F.col("rate")).cast("int").alias("code"),
-                       "trips")
+                       *by, "trips")
 
 
-def zone_company_dominance(trips: DataFrame, since_year: int = 2014) -> DataFrame:
+def zone_company_dominance(trips: DataFrame, since_year: int = 2014, by: Sequence[str] = ()) -> DataFrame:
     """Per pickup zone served by both companies since ``since_year``: is yellow at least green?"""
     import datetime as dt
 
     since = F.lit(dt.datetime(since_year, 1, 1)).cast("timestamp_ntz")
     counts = (trips.where(F.col("pickup_datetime") >= since)
-              .groupBy("pickup_location_id")
+              .groupBy("pickup_location_id", *by)
               .agg(F.count_if(F.col("taxi_company") == "yellow").alias("yellow_trips"),
                    F.count_if(F.col("taxi_company") == "green").alias("green_trips")))
     return (counts.where((F.col("yellow_trips") > 0) & (F.col("green_trips") > 0))
@@ -489,3 +490,38 @@ def airport_trips_by_hour(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame
     agg = trips.groupBy(C.pickup_hour().alias("pickup_hour"), *by).agg(
         *[F.count_if(p).alias(n) for n, p in classes])
     return agg.unpivot(["pickup_hour", *by], [n for n, _ in classes], "airport_class", "trips")
+
+
+# ---- distributions of single trip values -------------------------------------------------------
+
+# Integer values of a trip; amounts are truncated toward zero.
+TRIP_VALUES: dict[str, ColumnFn] = {
+    "pickup_hour": _hour,
+    "pickup_weekday": lambda: C.weekday(),
+    "pickup_day_of_year": lambda: C.day_of_year(),
+    "pickup_month": lambda: F.month("pickup_datetime"),
+    "pickup_year": _year,
+    "dropoff_year": lambda: F.year("dropoff_datetime"),
+    "duration": lambda: C.duration_minutes(),
+    **{name: _col(name) for name in ("pickup_location_id", "dropoff_location_id", "passenger_count", "ratecode_id",
+                                     "payment_type", "trip_distance", "fare_amount", "tolls_amount", "total_amount",
+                                     "mta_tax", "improvement_surcharge", "extra", "tip_amount")},
+}
+
+
+def value_counts(trips: DataFrame, names: Sequence[str], by: Sequence[str] = (),
+                 sums: dict[str, str] | None = None) -> DataFrame:
+    """Trips per (``by``, statistic, value), null being a value; ``sums`` maps output names to columns to total.
+
+    NaN, infinities and values beyond 32 bits count as null. Tips are counted for card trips only.
+    Every statistic is an aggregate of its own that reads just its own columns, so no trip is
+    copied; give it a table or a stored stage rather than the result of long work.
+    """
+    sums = sums or {}
+    parts = []
+    for name in names:
+        rows = trips.where(_card()) if name == "tip_amount" else trips
+        counted = rows.groupBy(*[F.col(c) for c in by], TRIP_VALUES[name]().try_cast("int").alias("value")).agg(
+            _count().alias("trips"), *[F.sum(column).alias(alias) for alias, column in sums.items()])
+        parts.append(counted.select(*by, F.lit(name).alias("statistic"), "value", "trips", *sums))
+    return reduce(DataFrame.unionByName, parts)

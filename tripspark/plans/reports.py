@@ -8,6 +8,7 @@ observed on the write itself.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import stats, timeline
-from tripspark.operators.cleaning import airport_trips
-from tripspark.operators.segments import assign_segments, fit_segments
+from tripspark.operators.cleaning import MAX_BROADCAST_ZONES, airport_trips
+from tripspark.operators.segments import DEFAULT_K, assign_segments, fit_segments
 from tripspark.plans.stage_jobs import clean_trip_stage
 from tripspark.schema import CLEAN_COLUMNS
-from tripspark.session import work_folder
+from tripspark.session import broadcast_if_small, work_folder
 from tripspark.sources.sinks import write_result_csv
 from tripspark.sources.stages import read_part
 from tripspark.sources.tables import read_common_trips, read_table
@@ -27,8 +28,29 @@ from tripspark.sources.tables import read_common_trips, read_table
 StatisticFn = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def _special_statistics(members: DataFrame) -> dict[str, StatisticFn]:
-    return {
+AMOUNTS = ("trip_distance", "fare_amount", "tolls_amount", "total_amount", "mta_tax", "improvement_surcharge",
+           "extra", "tip_amount")
+CODES = ("pickup_location_id", "dropoff_location_id", "passenger_count", "ratecode_id", "payment_type")
+UNCLEANED_VALUES = (*CODES, "pickup_year", "dropoff_year", "duration", *AMOUNTS)
+BOROUGH_VALUES = ("pickup_hour", "pickup_weekday", "pickup_day_of_year", "pickup_month", "pickup_year", *CODES,
+                  "duration", *AMOUNTS)
+AIRPORT_VALUES = ("pickup_hour", "payment_type", "fare_amount", "tolls_amount")
+
+
+def _since_2014(trips: DataFrame) -> DataFrame:
+    return trips.where(F.col("pickup_datetime") >= F.lit(dt.datetime(2014, 1, 1)).cast("timestamp_ntz"))
+
+
+def _special_statistics(members: DataFrame | None) -> dict[str, StatisticFn]:
+    by_borough = {} if members is None else {
+        "borough_destinations": lambda t, by: stats.borough_destinations(t, members, by=by),
+        "borough_destinations_by_hour": lambda t, by: stats.borough_destinations(t, members, by_hour=True, by=by),
+    }
+    return by_borough | {
+        "zone_company_dominance": lambda t, by: stats.zone_company_dominance(t, by=by),
+        "category_slices": lambda t, by: stats.category_slices(t, by=by),
+        "daily_timeline": lambda t, by: timeline.daily_timeline(t, by=by),
+        "pickup_zones_by_company_since_2014": lambda t, by: stats.compute(_since_2014(t), "pickup_zones_by_company", by),
         "column_mean": lambda t, by: stats.column_mean(t, by=by),
         "column_variance": lambda t, by: stats.column_variance(t, by=by),
         "trip_profile": lambda t, by: stats.trip_profile(t, by=by),
@@ -37,17 +59,17 @@ def _special_statistics(members: DataFrame) -> dict[str, StatisticFn]:
         "trips_by_airport": lambda t, by: stats.trips_by_airport(t, by=by),
         "revenue_by_airport": lambda t, by: stats.revenue_by_airport(t, by=by),
         "airport_trips_by_hour": lambda t, by: stats.airport_trips_by_hour(t, by=by),
-        "borough_destinations": lambda t, by: stats.borough_destinations(t, members, by=by),
-        "borough_destinations_by_hour": lambda t, by: stats.borough_destinations(t, members, by_hour=True, by=by),
         "approx_trip_quantiles_by_year": lambda t, by: stats.approx_trip_quantiles_by_year(t, by=by),
         "approx_distinct_routes_by_month": lambda t, by: stats.approx_distinct_routes_by_month(t, by=by),
     }
 
 
-def catalogue(trips: DataFrame, members: DataFrame, by: Sequence[str] = (),
+def catalogue(trips: DataFrame, members: DataFrame | None, by: Sequence[str] = (),
               shared_path: str | None = None, parallelism: int = 8) -> dict[str, DataFrame]:
     """Every statistic of the catalogue over ``trips``, with ``by`` added to each key.
 
+    Without ``members`` (zones per borough), the statistics per borough are left out.
+
     With ``shared_path`` the plain count statistics are computed in one scan (a grouping-sets
     aggregate), statistics sharing the same keys share one aggregate of all their measures,
     and each shared table is stored under that path once (the stores run concurrently) and
@@ -87,19 +109,6 @@ def write_results(results: dict[str, DataFrame], out_root: str, parallelism: int
         return list(pool.map(write, sorted(results.items())))
 
 
-def _unsplit_statistics(trips: DataFrame) -> dict[str, DataFrame]:
-    """Statistics of the overall report that are not split by extra keys."""
-    import datetime as dt
-
-    since_2014 = trips.where(F.col("pickup_datetime") >= F.lit(dt.datetime(2014, 1, 1)).cast("timestamp_ntz"))
-    return {
-        "zone_company_dominance": stats.zone_company_dominance(trips),
-        "category_slices": stats.category_slices(trips),
-        "daily_timeline": timeline.daily_timeline(trips),
-        "pickup_zones_by_company_since_2014": stats.compute(since_2014, "pickup_zones_by_company"),
-    }
-
-
 def _summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "statistic string, path string, rows bigint")
 
@@ -110,6 +119,18 @@ def _clean_stage(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return read_part(spark, stage, "clean_trips", trips.select(*CLEAN_COLUMNS).schema).select(*CLEAN_COLUMNS)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _segment_stage(spark: SparkSession, data_dir: str, root: str, trips: DataFrame | None = None,
+                   k: int = DEFAULT_K, seed: int = 42) -> DataFrame:
+    """Clean trips labelled with their fitted cluster, stored."""
+    trips = _clean_stage(spark, data_dir, root) if trips is None else trips
+    return _store(assign_segments(fit_segments(trips, k=k, seed=seed), trips), f"{root}/clustered-stage")
+
+
 def global_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
                   share_scans: bool = True, trips: DataFrame | None = None) -> DataFrame:
     """Run the whole catalogue over clean trips; one CSV per statistic. Returns what was written.
@@ -119,39 +140,75 @@ def global_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     """
     root = out_path or work_folder(spark, "global-report")
     trips = _clean_stage(spark, data_dir, root) if trips is None else trips
-    members = read_table(spark, data_dir, "borough_members")
-    results = catalogue(trips, members, shared_path=f"{root}/shared" if share_scans else None,
-                        parallelism=parallelism)
-    results.update(_unsplit_statistics(trips))
+    results = catalogue(trips, read_table(spark, data_dir, "borough_members"),
+                        shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
 def segment_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
-                   k: int = 5, seed: int = 42, share_scans: bool = True) -> DataFrame:
-    """Fit the segmentation, label every clean trip, and run the catalogue split by cluster."""
+                   k: int = DEFAULT_K, seed: int = 42, share_scans: bool = True,
+                   trips: DataFrame | None = None) -> DataFrame:
+    """Fit the segmentation, label every clean trip (or those of a stored stage given as ``trips``),
+    and run the catalogue split by cluster."""
     root = out_path or work_folder(spark, "segment-report")
-    trips = _clean_stage(spark, data_dir, root)
-    model = fit_segments(trips, k=k, seed=seed)
-    labelled = assign_segments(model, trips)
-    labelled.write.mode("errorifexists").partitionBy("cluster").parquet(f"{root}/clustered-stage")
-    clustered = spark.read.schema(labelled.schema).parquet(f"{root}/clustered-stage")
-    members = read_table(spark, data_dir, "borough_members")
-    results = catalogue(clustered, members, by=("cluster",),
+    results = catalogue(_segment_stage(spark, data_dir, root, trips, k, seed),
+                        read_table(spark, data_dir, "borough_members"), by=("cluster",),
                         shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
 
 
 def airport_report(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 8,
-                   share_scans: bool = True) -> DataFrame:
-    """The catalogue over airport trips only, plus airport class counts and revenue over all trips."""
+                   share_scans: bool = True, trips: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The catalogue over airport trips only, plus airport class counts and revenue over all trips.
+
+    ``trips`` may be a stored clean stage; ``by`` names columns of it, such as a cluster, to split by.
+    """
     root = out_path or work_folder(spark, "airport-report")
-    trips = _clean_stage(spark, data_dir, root)
-    airport = airport_trips(trips)
-    airport.write.mode("errorifexists").parquet(f"{root}/airport-stage")
-    members = read_table(spark, data_dir, "borough_members")
+    trips = _clean_stage(spark, data_dir, root) if trips is None else trips
+    airport = _store(airport_trips(trips), f"{root}/airport-stage")
     results = {f"airport_{name}": df for name, df in
-               catalogue(spark.read.schema(airport.schema).parquet(f"{root}/airport-stage"), members,
+               catalogue(airport, read_table(spark, data_dir, "borough_members"), by,
                          shared_path=f"{root}/shared" if share_scans else None, parallelism=parallelism).items()}
-    results["trips_by_airport"] = stats.trips_by_airport(trips)
-    results["revenue_by_airport"] = stats.revenue_by_airport(trips)
+    results["trips_by_airport"] = stats.trips_by_airport(trips, by)
+    results["revenue_by_airport"] = stats.revenue_by_airport(trips, by)
     return _summary(spark, write_results(results, f"{root}/results", parallelism))
+
+
+def uncleaned_trip_statistics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """How often each value occurs in trips as they came, to choose the cleaning cut-offs.
+
+    The whole catalogue over the same uncleaned trips is written beside it, a file per statistic.
+    """
+    trips = read_common_trips(spark, data_dir)
+    global_report(spark, data_dir, out_path or work_folder(spark, "uncleaned-report"), trips=trips)
+    return stats.value_counts(trips, UNCLEANED_VALUES)
+
+
+def borough_trip_statistics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Trips, revenue and miles per value of each statistic for the clean trips that start in each borough.
+
+    A zone listed for two boroughs counts for both. The rest of the catalogue is written per
+    borough, a file per statistic.
+    """
+    root = out_path or work_folder(spark, "borough-report")
+    members = read_table(spark, data_dir, "borough_members").select(
+        "borough", F.col("location_id").cast("int").alias("pickup_location_id")).distinct()
+    trips = _clean_stage(spark, data_dir, root)
+    placed = _store(trips.join(broadcast_if_small(members, MAX_BROADCAST_ZONES), "pickup_location_id"),
+                    f"{root}/borough-stage")
+    write_results(catalogue(placed, None, by=("borough",), shared_path=f"{root}/shared"), f"{root}/results")
+    return stats.value_counts(placed, BOROUGH_VALUES, by=("borough",),
+                              sums={"revenue": "total_amount", "miles": "trip_distance"}).select(
+        "borough", "statistic", "value", "trips", "revenue", "miles")
+
+
+def segment_airport_statistics(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Airport trips per cluster and value of hour, payment, fare and tolls.
+
+    The airport report split by cluster is written beside it, a file per statistic.
+    """
+    root = out_path or work_folder(spark, "segment-airport-report")
+    trips = _segment_stage(spark, data_dir, root)
+    airport_report(spark, data_dir, f"{root}/report", trips=trips, by=("cluster",))
+    airport = spark.read.schema(trips.schema).parquet(f"{root}/report/airport-stage")
+    return stats.value_counts(airport, AIRPORT_VALUES, by=("cluster",))

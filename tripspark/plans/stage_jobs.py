@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import geo
-from tripspark.operators.cleaning import clean_trips as apply_cleaning, cleaning_audit as audit_rows, is_clean
+from tripspark.operators.cleaning import clean_trips as apply_cleaning, cleaning_audit as audit_rows, is_clean, rejected_trips
 from tripspark.operators.harmonize import decode_legacy_codes as decode_pairs, harmonize, union_trips
 from tripspark.schema import CLEAN_COLUMNS, COMMON_COLUMNS, LAYOUTS, LAYOUTS_BY_NAME, ZONED_LAYOUTS, Layout
 from tripspark.session import work_folder
 from tripspark.sources.sinks import write_stage
-from tripspark.sources.stages import part_path, read_part, write_parts
+from tripspark.sources.stages import current_generation, part_path, read_part, write_parts
 from tripspark.sources.tables import read_common_trips, read_layout, read_table
 
 
@@ -75,6 +75,15 @@ def tile_index_resolver(spark: SparkSession, index: geo.TileIndex):
     return resolve
 
 
+def _harmonized_layouts(spark: SparkSession, data_dir: str, index_path: str | None) -> dict[str, DataFrame]:
+    """Each raw layout on the common schema; builds the tile index unless ``index_path`` names one."""
+    if index_path is None:
+        index_path = work_folder(spark, "zone-tile-index")
+        geo.save_tile_index(spark, read_table(spark, data_dir, "zone_vertices"), index_path)
+    resolver = tile_index_resolver(spark, geo.load_tile_index(spark, index_path))
+    return {lay.name: harmonize(read_layout(spark, data_dir, lay), lay, resolver) for lay in LAYOUTS}
+
+
 def harmonize_all_layouts(spark: SparkSession, data_dir: str, stage_path: str | None = None,
                           index_path: str | None = None) -> DataFrame:
     """All six layouts on the common schema: codes decoded, zones assigned, charges filled, stacked.
@@ -82,12 +91,7 @@ def harmonize_all_layouts(spark: SparkSession, data_dir: str, stage_path: str |
     Coordinates become zone ids through the tile index (built from the zone polygons unless
     ``index_path`` names a stored one). The result is written as the common stage and read back.
     """
-    if index_path is None:
-        index_path = work_folder(spark, "zone-tile-index")
-        geo.save_tile_index(spark, read_table(spark, data_dir, "zone_vertices"), index_path)
-    resolver = tile_index_resolver(spark, geo.load_tile_index(spark, index_path))
-    frames = [harmonize(read_layout(spark, data_dir, lay), lay, resolver) for lay in LAYOUTS]
-    return _store_common_stage(spark, frames, stage_path)
+    return _store_common_stage(spark, list(_harmonized_layouts(spark, data_dir, index_path).values()), stage_path)
 
 
 def decode_legacy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +140,34 @@ def clean_trips(spark: SparkSession, data_dir: str, stage_path: str | None = Non
     return read_part(spark, root, "clean_trips", trips.select(*CLEAN_COLUMNS).schema).select(*CLEAN_COLUMNS)
 
 
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store every common trip that cleaning rejects, with the names of its bad values."""
+    target = out_path or work_folder(spark, "quarantine")
+    rejected = rejected_trips(read_common_trips(spark, data_dir))
+    rejected.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target)
+
+
+def rebuild_clean_trips(spark: SparkSession, data_dir: str, stage_path: str | None = None,
+                        index_path: str | None = None) -> DataFrame:
+    """Rebuild the clean trips from the six raw layouts; returns rows read and kept per layout and pickup year.
+
+    Under ``stage_path``, ``common`` holds all layouts on the common schema and ``clean`` their clean
+    trips. A stopped run goes on with the stage that is not complete yet.
+    """
+    root = stage_path or work_folder(spark, "rebuilt-trips")
+    trips = union_trips([df.withColumn("layout", F.lit(name))
+                         for name, df in _harmonized_layouts(spark, data_dir, index_path).items()])
+    if current_generation(spark, f"{root}/common") is None:
+        write_parts(spark, f"{root}/common", [
+            ("common_trips", lambda path: write_stage(trips, path, partition_by=("layout", "year")))])
+    stored = read_part(spark, f"{root}/common", "common_trips", trips.schema)
+    if current_generation(spark, f"{root}/clean") is None:
+        clean_trip_stage(spark, stored.select(*COMMON_COLUMNS), f"{root}/clean")
+    return stored.groupBy("layout", F.year("pickup_datetime").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(is_clean()).alias("rows_clean"))
+
+
 __all__ = ["apply_cleaning", "clean_trip_stage", "clean_trips", "decode_legacy_codes", "harmonize_all_layouts",
-           "harmonize_zoned_layouts", "ingest_raw_layouts", "tile_index_resolver"]
+           "harmonize_zoned_layouts", "ingest_raw_layouts", "quarantine_rejected_trips", "rebuild_clean_trips",
+           "tile_index_resolver"]

@@ -71,6 +71,16 @@ def zone_graph_edges_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return graph.graph_edges(assign_segments(fit_segments(trips), trips), by=("cluster",))
 
 
+def segment_flow_edges(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Each pickup zone's busiest flows per trip segment, stored with the zone nodes as one graph."""
+    target = out_path or work_folder(spark, "segment-graph")
+    nodes = graph.graph_nodes(clean_trip_rows(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
+    nodes.write.mode("errorifexists").parquet(f"{target}/nodes")
+    edges = zone_graph_edges_by_segment(spark, data_dir)
+    edges.write.mode("errorifexists").parquet(f"{target}/edges")
+    return spark.read.schema(edges.schema).parquet(f"{target}/edges")
+
+
 def zone_graph_nodes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Every zone as a node with activity, distance, duration, speed and fare levels.
 
@@ -100,3 +110,8 @@ def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataF
 def daily_trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride-hail trips per (year, day of year, parent service), all locations summed."""
     return timeline.daily_trips_by_service(read_daily_service(spark, data_dir))
+
+
+def service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips of taxi companies and ride-hail services side by side, with their shares."""
+    return timeline.monthly_market_share(clean_trip_rows(spark, data_dir), read_daily_service(spark, data_dir))
