@@ -152,3 +152,10 @@ def test_rebuilt_clean_trips_count_every_layout(spark, odd_dir, scratch):
     assert spark.read.parquet(f"{gen}/clean_trips/*/").count() == got["rows_clean"].sum()
     again = stage_jobs.rebuild_clean_trips(spark, odd_dir, f"{scratch}/r").toPandas()
     assert again["rows_in"].sum() == got["rows_in"].sum()
+
+
+def test_surcharge_of_green_trips_is_bound_to_its_own_column(spark, odd_dir):
+    for name in ("green_trips_v2", "green_trips_v3"):
+        path = os.path.join(odd_dir, f"{name}.parquet")
+        bound = read_layout(spark, odd_dir, LAYOUTS_BY_NAME[name]).agg(F.sum("improvement_surcharge")).first()[0]
+        assert bound == pytest.approx(spark.read.parquet(path).agg(F.sum("improvement_surcharge")).first()[0])

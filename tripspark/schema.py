@@ -78,7 +78,7 @@ _GREEN_V1_FIELDS = (
 GREEN_V1 = Layout("green_trips_v1", "green", 2013, 2014, _GREEN_V1_FIELDS, True)
 
 GREEN_V2 = Layout("green_trips_v2", "green", 2015, 2016, (
-    *_GREEN_V1_FIELDS[:16], ("improvement_surcharge", DBL), *_GREEN_V1_FIELDS[16:],
+    *_GREEN_V1_FIELDS[:17], ("improvement_surcharge", DBL), *_GREEN_V1_FIELDS[17:],
 ), True)
 
 GREEN_V3 = Layout("green_trips_v3", "green", 2017, 2018, (
