@@ -68,6 +68,18 @@ def planted_trips(spark):
                                        "extra double, tip_amount double, payment_type int, planted int")
 
 
+def test_features_of_values_not_seen_when_fitting(spark):
+    trips = planted_trips(spark).drop("planted")
+    stage = segments.fit_features(trips.where("taxi_company = 'green' AND ratecode_id = 1"))
+    other = trips.limit(1).withColumns({"taxi_company": F.lit("it's \"new\""), "ratecode_id": F.lit(5),
+                                        "fare_amount": F.lit(None).cast("double"), "tolls_amount": F.lit(9.0)})
+    row = stage.transform(other).first()["features"]
+    assert row[:3] == [1.0, 0.0, 0.0]  # another company; no place for a code above the largest one
+    assert row[-5] == row[-4] == 0.0  # a missing fare is the mean; tolls never varied
+    nothing = trips.limit(0)
+    assert segments.fit_features(nothing).transform(nothing).count() == 0
+
+
 def test_planted_groups_are_recovered_and_model_round_trips(spark, scratch):
     trips = planted_trips(spark)
     model = segments.fit_segments(trips.drop("planted"), k=5, train_fraction=1.0, seed=1)

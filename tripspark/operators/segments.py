@@ -5,81 +5,51 @@ payment type (each as wide as its largest code + 1; a larger code later encodes
 zeros), a weekend flag, then z-scores (sample deviation) of party size, distance, fare, tolls,
 pickup and dropoff hour and the segmentation speed. Zones are left out on purpose.
 
-The feature stages are one MLlib ``Pipeline``; every fit is a distributed aggregate, and only
-model parameters (category sizes, means, deviations, centres) reach the driver.
+One aggregate fits the features. Its single row (the commoner company, largest codes, means and
+deviations) becomes part of an SQL stage, which an MLlib ``Pipeline`` saves beside the centres.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripspark.functions.columns import DEFAULT_WEEKEND_DAYS
 
-SCALED_INPUTS = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount",
-                 "seg_pickup_hour", "seg_dropoff_hour", "seg_speed")
+SCALED_INPUTS = (
+    "passenger_count", "trip_distance", "fare_amount", "tolls_amount", "hour(pickup_datetime)", "hour(dropoff_datetime)",
+    "trip_distance / ((pmod(unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime), 86400) + 1) / 1000D)")
+CODES = ("ratecode_id", "payment_type")
 DEFAULT_K = 5
 DEFAULT_MAX_ITER = 40
 DEFAULT_TRAIN_FRACTION = 0.03
 
 
-def derive_features(weekend_days: Sequence[int] = DEFAULT_WEEKEND_DAYS) -> SQLTransformer:
-    """Pickup and dropoff hour, weekend flag and segmentation speed, in one SQL stage."""
-    days = ", ".join(str(int(d)) for d in weekend_days)
-    return SQLTransformer(statement=f"""
-        SELECT *,
-               CAST(hour(pickup_datetime) AS DOUBLE) AS seg_pickup_hour,
-               CAST(hour(dropoff_datetime) AS DOUBLE) AS seg_dropoff_hour,
-               CAST(dayofweek(pickup_datetime) IN ({days}) AS DOUBLE) AS seg_weekend,
-               trip_distance / ((pmod(unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime), 86400) + 1)
-                                / 1000.0) AS seg_speed
-        FROM __THIS__""")
-
-
-def feature_stages(weekend_days: Sequence[int] = DEFAULT_WEEKEND_DAYS) -> list:
-    """The feature stages, ending in a ``features`` vector column."""
-    return [
-        derive_features(weekend_days),
-        StringIndexer(inputCol="taxi_company", outputCol="seg_company_index", stringOrderType="frequencyDesc",
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["ratecode_id", "payment_type"], outputCols=["seg_ratecode_vec", "seg_payment_vec"],
-                      handleInvalid="keep", dropLast=True),
-        VectorAssembler(inputCols=list(SCALED_INPUTS), outputCol="seg_numeric", handleInvalid="keep"),
-        StandardScaler(inputCol="seg_numeric", outputCol="seg_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["seg_company_index", "seg_ratecode_vec", "seg_payment_vec", "seg_weekend",
-                                   "seg_scaled"], outputCol="features", handleInvalid="keep"),
-    ]
-
-
-FIT_COLUMNS = ("taxi_company", "pickup_datetime", "dropoff_datetime", "ratecode_id", "payment_type",
-               "passenger_count", "trip_distance", "fare_amount", "tolls_amount")
-
-
-def fit_features(trips: DataFrame) -> PipelineModel:
-    """Fit the feature stages on ``trips`` (category sizes, means and deviations).
-
-    The three estimators each need a pass over the data; only the nine columns they read are
-    persisted for the (eager) fit and released as soon as it returns, so the source is scanned
-    once for fitting instead of once per estimator.
-    """
-    needed = trips.select(*FIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return Pipeline(stages=feature_stages()).fit(needed)
-    finally:
-        needed.unpersist()
+def fit_features(trips: DataFrame, weekend_days: Sequence[int] = DEFAULT_WEEKEND_DAYS) -> SQLTransformer:
+    """A stage that adds ``features`` (array<double>), fitted on ``trips`` in one aggregate.
 
-
-def feature_array(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Every trip with its feature vector as ``array<double>``."""
-    return model.transform(trips).withColumn("features", vector_to_array("features"))
+    No element is null, as k-means asks: a missing value counts as the mean, and so does every value of a column that never varies.
+    """
+    scaled = [F.expr(sql).cast("double") for sql in SCALED_INPUTS]
+    fitted = trips.agg(F.mode("taxi_company", deterministic=True).alias("company"), *[F.max(c).alias(c) for c in CODES],
+                       F.array(*[F.avg(c) for c in scaled]).alias("means"),
+                       F.array(*[F.stddev_samp(c) for c in scaled]).alias("deviations")).first()
+    days = ", ".join(str(int(d)) for d in weekend_days)
+    flags = [f"NOT taxi_company <=> {json.dumps(fitted['company'] or '')}",
+             *[f"{code} <=> {i}" for code in CODES for i in range((fitted[code] or 0) + 1)],
+             f"coalesce(dayofweek(pickup_datetime) IN ({days}), false)"]
+    scores = [f"coalesce(({sql} - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D"
+              for sql, mean, deviation in zip(SCALED_INPUTS, fitted["means"], fitted["deviations"])]
+    values = ", ".join([f"CAST({flag} AS DOUBLE)" for flag in flags] + scores)
+    return SQLTransformer(statement=f"SELECT *, array({values}) AS features FROM __THIS__")
 
 
 def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -97,15 +67,15 @@ def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def fit_segments(trips: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                  train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = 42) -> PipelineModel:
-    """Fit the feature stages and k-means on a seeded sample of the trips.
+    """Fit the features and k-means on a seeded sample of the trips.
 
-    The sample is persisted while the estimators fit, so the source is scanned and cleaned
-    once rather than once per estimator; executors that are lost recompute their part.
+    The sample is persisted while both are fitted, so the source is scanned and cleaned
+    once rather than twice; executors that are lost recompute their part.
     """
     sample = sample_trips(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
-        return Pipeline(stages=[*feature_stages(), kmeans]).fit(sample)
+        return Pipeline(stages=[fit_features(sample), kmeans]).fit(sample)
     finally:
         sample.unpersist()
 
@@ -136,7 +106,7 @@ def clustering_cost(model, features: DataFrame) -> DataFrame:
     spark = features.sparkSession
     centres = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
-    scored = model.transform(features).select(F.col("cluster").cast("int"), vector_to_array("features").alias("f"))
+    scored = model.transform(features).select(F.col("cluster").cast("int"), F.col("features").alias("f"))
     sq = F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
     # k rows, one per centre
     return scored.join(F.broadcast(centres), "cluster").agg(F.sum(sq).alias("error"))
@@ -146,12 +116,12 @@ def elbow_curve(trips: DataFrame, ks: Sequence[int] = tuple(range(7, 20)), max_i
                 train_fraction: float = 0.025, eval_fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """For each k, fit k-means on one sample and sum squared distances on another.
 
-    The two samples are drawn once, featurised once with stages fitted on the training
+    The two samples are drawn once, given features fitted on the training
     sample, and persisted; only k-means is refitted per k.
     """
     train = sample_trips(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
     evaluate = sample_trips(trips, eval_fraction, seed + 1)
-    feats = Pipeline(stages=feature_stages()).fit(train)
+    feats = fit_features(train)
     train_f = feats.transform(train).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     eval_f = feats.transform(evaluate).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:

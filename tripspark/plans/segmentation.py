@@ -10,10 +10,9 @@ from tripspark.session import path_exists, work_folder
 
 
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature vector k-means clusters on, for every clean trip (stages fitted on all of them)."""
+    """The feature vector k-means clusters on, for every clean trip (fitted on all of them)."""
     trips = clean_trip_rows(spark, data_dir)
-    model = segments.fit_features(trips)
-    return segments.feature_array(model, trips).select("pickup_datetime", "taxi_company", "trip_distance", "features")
+    return segments.fit_features(trips).transform(trips).select("pickup_datetime", "taxi_company", "trip_distance", "features")
 
 
 def sample_clean_trips(spark: SparkSession, data_dir: str, fraction: float = 0.03, seed: int = 42) -> DataFrame:
