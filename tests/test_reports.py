@@ -33,13 +33,12 @@ def test_airport_report(spark, small_dir, scratch):
     assert "airport_trips_by_hour" in summary
 
 
-def test_shared_counts_equal_separate_statistics(spark, odd_dir):
+def test_counts_from_base_tables_equal_separate_statistics(spark, odd_dir):
     from tripspark.operators import stats
 
     trips = clean_trip_rows(spark, odd_dir).withColumn("cluster", F.col("passenger_count") % 3)
     for by in ((), ("cluster",)):
-        combined, plan = stats.shared_counts(trips, stats.shareable_counts(), by)
-        split = stats.split_shared_counts(combined, plan, by)
+        split = stats.counts_from_base([table.persist() for table in stats.base_counts(trips, by)], by)
         assert set(split) == set(stats.shareable_counts())
         for name, df in split.items():
             separate = stats.compute(trips, name, by)

@@ -399,54 +399,49 @@ def approx_distinct_routes_by_month(trips: DataFrame, rsd: float = 0.01, by: Seq
             .agg(F.approx_count_distinct(route, rsd).cast("double").alias("routes")))
 
 
-# ---- one scan for many count statistics ------------------------------------------------------
+# ---- few aggregates for many statistics ------------------------------------------------------
+
+# Statistics whose keys together form one small table of counts, smallest tables first. All other
+# counts are sums over these tables. A day has one weekday and one month, and codes and flat
+# charges take few values, so counting them together adds few rows.
+BASE_COUNTS = (
+    ("daily_pickups", "trips_by_weekday", "trips_by_month"),
+    ("daily_dropoffs",),
+    ("passengers_by_year_company",),
+    ("payment_types_by_year", "trips_by_ratecode", "mta_tax_histogram", "surcharge_histogram", "extra_histogram"),
+    ("tolls_histogram",),
+    ("fare_histogram_by_company",),
+    ("pickup_zones_by_company",),
+    ("distance_histogram_by_year_company",),
+    ("total_histogram_by_hour",),
+    ("distance_histogram_by_hour",),
+    ("duration_histogram_by_hour",),
+    ("od_matrix_by_hour",),
+)
+
 
 def shareable_counts() -> list[str]:
     """Catalogue statistics that are plain counts without a row filter."""
     return [n for n, s in CATALOGUE.items() if s.where is None and s.measures == TRIPS]
 
 
-def shared_counts(trips: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> tuple[DataFrame, dict]:
-    """Several count statistics as one grouping-sets aggregate over a single scan.
+def base_counts(trips: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
+    """One table of counts per entry of ``BASE_COUNTS``; each reads only its own columns."""
+    return [compute(trips, _counts("", "", *[key for name in names for key in CATALOGUE[name].keys]), by)
+            for names in BASE_COUNTS]
 
-    Returns the combined table (keys k0..kn, ``by``, ``trips``, ``gid``) and, per statistic,
-    its grouping id and (internal key, output name) pairs; :func:`split_shared_counts` turns
-    the combined table back into the individual results. Partial aggregation runs before the
-    shuffle, so each task ships at most the sum of the statistics' key cardinalities.
-    """
-    keys: dict[str, tuple[str, Column]] = {}
-    layout: dict[str, list[tuple[str, str]]] = {}
-    for name in names:
-        stat = CATALOGUE[name]
-        if stat.where is not None or stat.measures != TRIPS:
-            raise ValueError(f"{name} is not a plain count")
-        cols = []
-        for alias, fn in stat.keys:
-            expr = fn()
-            sig = str(expr)
-            if sig not in keys:
-                keys[sig] = (f"k{len(keys)}", expr)
-            cols.append((keys[sig][0], alias))
-        layout[name] = cols
-    internal = [k for k, _ in keys.values()]
-    grouping_cols = internal + list(by)
-    sets = [[k for k, _ in layout[n]] + list(by) for n in names]
-    projected = trips.select(*[expr.alias(k) for k, expr in keys.values()], *by)
-    combined = projected.groupingSets(sets, *grouping_cols).agg(
-        F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid"))
-    width = len(grouping_cols)
-    plan = {}
-    for name, cols in layout.items():
-        present = {k for k, _ in cols} | set(by)
-        gid = sum(1 << (width - 1 - i) for i, c in enumerate(grouping_cols) if c not in present)
-        plan[name] = (gid, cols)
-    return combined, plan
-
-
-def split_shared_counts(combined: DataFrame, plan: dict, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Per statistic, its rows of a combined grouping-sets table with the statistic's own names."""
-    return {name: combined.where(F.col("gid") == gid).select(*[F.col(k).alias(a) for k, a in cols], *by, "trips")
-            for name, (gid, cols) in plan.items()}
+
+def counts_from_base(tables: Sequence[DataFrame], by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Every plain count statistic, summed from the first (stored) table of :func:`base_counts` with its keys."""
+    def expressions(*names: str) -> set[tuple[str, str]]:
+        return {(alias, str(fn())) for name in names for alias, fn in CATALOGUE[name].keys}
+
+    held = [expressions(*names) for names in BASE_COUNTS]
+    out = {}
+    for name in shareable_counts():
+        table = next(df for df, keys in zip(tables, held) if expressions(name) <= keys)
+        out[name] = table.groupBy(*[alias for alias, _ in CATALOGUE[name].keys], *by).agg(F.sum("trips").alias("trips"))
+    return out
 
 
 def shareable_measure_groups() -> dict[tuple[str, ...], list[str]]:

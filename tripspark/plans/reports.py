@@ -70,27 +70,21 @@ def catalogue(trips: DataFrame, members: DataFrame | None, by: Sequence[str] = (
 
     Without ``members`` (zones per borough), the statistics per borough are left out.
 
-    With ``shared_path`` the plain count statistics are computed in one scan (a grouping-sets
-    aggregate), statistics sharing the same keys share one aggregate of all their measures,
-    and each shared table is stored under that path once (the stores run concurrently) and
-    split; the rest run separately.
+    With ``shared_path``, plain counts are summed from a dozen small tables of counts, and
+    statistics with the same keys share one aggregate of all their measures. These tables are
+    stored under that path, several at a time; the other statistics run separately.
     """
-    names = list(stats.CATALOGUE)
     out: dict[str, DataFrame] = {}
     if shared_path is not None:
-        spark = trips.sparkSession
-        combined, plan = stats.shared_counts(trips, stats.shareable_counts(), by)
-        tables = [(f"{shared_path}/counts", combined)]
+        counts = stats.base_counts(trips, by)
         groups = [g for g in stats.shareable_measure_groups().values() if len(g) > 1]
-        tables += [(f"{shared_path}/measures-{i}", stats.shared_measures(trips, g, by)) for i, g in enumerate(groups)]
+        tables = counts + [stats.shared_measures(trips, g, by) for g in groups]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), tables))
-        out.update(stats.split_shared_counts(spark.read.parquet(f"{shared_path}/counts"), plan, by))
-        done = set(plan)
-        for i, group in enumerate(groups):
-            out.update(stats.split_shared_measures(spark.read.parquet(f"{shared_path}/measures-{i}"), group, by))
-            done.update(group)
-        names = [n for n in names if n not in done]
+            stored = list(pool.map(_store, tables, [f"{shared_path}/table-{i}" for i in range(len(tables))]))
+        out.update(stats.counts_from_base(stored[:len(counts)], by))
+        for group, table in zip(groups, stored[len(counts):]):
+            out.update(stats.split_shared_measures(table, group, by))
+    names = [n for n in stats.CATALOGUE if n not in out]
     out.update({name: stats.compute(trips, name, by) for name in names})
     out.update({name: fn(trips, by) for name, fn in _special_statistics(members).items()})
     return out
