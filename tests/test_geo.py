@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripspark.operators import geo
+from tripspark.plans import zones
 
 
 def _rect(zone, ring, x0, y0, x1, y1):
@@ -156,3 +157,10 @@ def test_bounding_boxes(spark):
     assert out[3]["rings"] == 2 and out[3]["vertices"] == 10
     assert out[1]["ext_max_x"] == 100.0 and out[1]["ext_min_y"] == 0.0
     assert F is not None
+
+
+def test_stored_cells_give_the_same_zones(spark, small_dir, scratch):
+    expected = sorted(map(str, zones.assign_zones_exact(spark, small_dir).collect()))
+    for _ in range(2):  # the first run stores the cells, the second reads them
+        stored = zones.assign_zones_exact(spark, small_dir, f"{scratch}/cells")
+        assert sorted(map(str, stored.collect())) == expected

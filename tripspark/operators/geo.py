@@ -236,7 +236,8 @@ def _broadcast_if_bounded(tiles_df: DataFrame) -> DataFrame:
 
 def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: str = "y",
                       out: str = "location_id", tiles: int = DEFAULT_SEARCH_TILES,
-                      extent: Extent | None = None, fine_tiles: int = DEFAULT_INDEX_TILES) -> DataFrame:
+                      extent: Extent | None = None, fine_tiles: int = DEFAULT_INDEX_TILES,
+                      cells: DataFrame | None = None) -> DataFrame:
     """Add the lowest zone whose rings contain (x, y) an odd number of times; -1 if none.
 
     Points on the top or right edge of the extent are inside it (closed extent). Rows with a
@@ -246,6 +247,7 @@ def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: s
     no edge can separate it from the cell centre, so the answer is the same. Only points in
     boundary cells run the even-odd test against the edges of their coarse search tile. Both
     side tables depend on the zone map alone and are broadcast after their sizes are checked.
+    ``cells`` takes a stored :func:`cell_status` of the same map, which is otherwise built anew.
     """
     ext = extent or zone_extent(vertices)
     search = edge_tiles(vertices, ext, tiles).select(
@@ -256,7 +258,8 @@ def assign_zone_exact(points: DataFrame, vertices: DataFrame, x: str = "x", y: s
     keyed = points.withColumn("__tile", ty * F.lit(tiles) + tx)
     test = _containing_zone(F.col(x), F.col(y))
     if fine_tiles:
-        status = cell_status(points.sparkSession, vertices, ext, fine_tiles).select(
+        cells = cell_status(points.sparkSession, vertices, ext, fine_tiles) if cells is None else cells
+        status = cells.select(
             F.col("tile_id").alias("__cell"), F.col("location_id").alias("__cell_zone"),
             F.col("boundary").alias("__cell_boundary"))
         status = F.broadcast(status) if fine_tiles * fine_tiles <= MAX_BROADCAST_INDEX_ROWS else status
@@ -285,8 +288,7 @@ class TileIndex:
     cells: int = -1
 
 
-def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFAULT_INDEX_TILES,
-                     search_tiles: int = DEFAULT_SEARCH_TILES) -> DataFrame:
+def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFAULT_INDEX_TILES) -> DataFrame:
     """Label each of tiles x tiles cells with the zone holding its centre (lowest id on ties).
 
     Returns (tile_id, tile_x, tile_y, location_id) for cells inside some zone; a missing cell
@@ -294,8 +296,7 @@ def build_tile_index(spark: SparkSession, vertices: DataFrame, tiles: int = DEFA
     line of each cell row it spans; per (zone, row) the sorted crossings pair up into the
     intervals where the even-odd rule puts the line inside the zone, and each interval
     expands to the cells whose centres it covers. The work grows with the number of cells and
-    crossings, never with cells times edges. ``search_tiles`` is unused and kept for callers
-    that pass it.
+    crossings, never with cells times edges.
     """
     ext = zone_extent(vertices)
     w = ext.width / tiles

@@ -439,8 +439,10 @@ def counts_from_base(tables: Sequence[DataFrame], by: Sequence[str] = ()) -> dic
     held = [expressions(*names) for names in BASE_COUNTS]
     out = {}
     for name in shareable_counts():
-        table = next(df for df, keys in zip(tables, held) if expressions(name) <= keys)
-        out[name] = table.groupBy(*[alias for alias, _ in CATALOGUE[name].keys], *by).agg(F.sum("trips").alias("trips"))
+        table, keys = next((df, keys) for df, keys in zip(tables, held) if expressions(name) <= keys)
+        columns = [alias for alias, _ in CATALOGUE[name].keys] + list(by)
+        out[name] = (table.select(*columns, "trips") if expressions(name) == keys
+                     else table.groupBy(*columns).agg(F.sum("trips").alias("trips")))
     return out
 
 

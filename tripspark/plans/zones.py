@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripspark.operators import geo
 from tripspark.schema import COORDINATE_LAYOUTS, LAYOUTS_BY_NAME
-from tripspark.session import work_folder
+from tripspark.session import path_exists, work_folder
 from tripspark.sources.tables import read_layout, read_table
 
 
@@ -31,12 +31,21 @@ def project_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.project_points(pts)
 
 
-def assign_zones_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone containing each distinct trip coordinate of the 2015-2016 yellow layout (-1 if none)."""
+def assign_zones_exact(spark: SparkSession, data_dir: str, cells_path: str | None = None) -> DataFrame:
+    """Zone containing each distinct trip coordinate of the 2015-2016 yellow layout (-1 if none).
+
+    Most points are decided by a table of map cells. With ``cells_path`` it is stored there by the
+    first run and read by later ones; use another path when the zone map changes.
+    """
     trips = read_layout(spark, data_dir, LAYOUTS_BY_NAME["yellow_trips_v2"])
     pts = geo.project_points(trip_points(trips))
     vertices = read_table(spark, data_dir, "zone_vertices")
-    return geo.assign_zone_exact(pts, vertices).select("longitude", "latitude", "location_id")
+    cells = None
+    if cells_path is not None:
+        if not path_exists(spark, f"{cells_path}/_SUCCESS"):
+            geo.cell_status(spark, vertices, geo.zone_extent(vertices), geo.DEFAULT_INDEX_TILES).write.parquet(cells_path)
+        cells = spark.read.parquet(cells_path)
+    return geo.assign_zone_exact(pts, vertices, cells=cells).select("longitude", "latitude", "location_id")
 
 
 def build_zone_tile_index(spark: SparkSession, data_dir: str, tiles: int = geo.DEFAULT_INDEX_TILES,
