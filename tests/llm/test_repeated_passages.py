@@ -47,5 +47,16 @@ def test_against_plain_count(spark, length, split_bytes):
     assert sorted(got) == plain(docs, length)
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 24, 500])
+def test_periodic_passages_of_one_document(spark, split_bytes):
+    rng = random.Random(7)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    docs = [(1, text(90) + "-" * 450 + text(90)), (2, text(30) + (text(120) * 5)[:599] + text(24)), (3, "one line\n" * 50),
+            (4, text(700)), (5, "=" * 400)]
+    got = [tuple(r[:5]) for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 400, split_bytes).collect()]
+    assert sorted(got) == plain(docs, 400)
+    assert [n_removed > 0 for _, _, n_removed, *_ in sorted(got)] == [True, True, True, False, False]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

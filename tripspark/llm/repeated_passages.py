@@ -2,7 +2,7 @@
 
 Two equal strings of ``MIN_BYTES`` bytes share the smallest hash of their 32-byte pieces. Every
 start of such a string is therefore filed under that hash, and only starts whose hash occurs
-twice in the corpus go on. Their surroundings meet in pools, and each pool gets a suffix array
+twice in the corpus go on, be it within one periodic passage. Their surroundings meet in pools, and each pool gets a suffix array
 by two-stage sorting: suffixes smaller than their successor are sorted directly, the others fall
 into place while the buckets are scanned in order. Neighbours in the array with a common prefix
 of ``MIN_BYTES`` are repeats.
@@ -32,8 +32,11 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)]).view(">u8").ravel().astype(np.uint64)
 
 
-def filed_starts(data: np.ndarray, length: int = MIN_BYTES) -> Iterator[tuple[int, int, int]]:
-    """(first, last, hash): the starts of all ``length``-byte strings of ``data``, filed by hash."""
+def filed_starts(data: np.ndarray, length: int = MIN_BYTES) -> Iterator[tuple[int, int, int, bool]]:
+    """(first, last, hash, again): the starts of all ``length``-byte strings of ``data``, filed by hash.
+
+    ``again`` tells that several pieces of the run have the hash, so that its own strings may be equal.
+    """
     width = length - PIECE + 1
     starts = len(data) - length + 1
     if starts < 1:
@@ -50,7 +53,8 @@ def filed_starts(data: np.ndarray, length: int = MIN_BYTES) -> Iterator[tuple[in
     last = np.append(first[1:], starts) - 1
     for a, b, h in zip(first.tolist(), last.tolist(), least[first].view(np.int64).tolist()):
         for part in range(a, b + 1, width):  # periodic text keeps one hash for long
-            yield part, min(part + width - 1, b), h
+            end = min(part + width - 1, b)
+            yield part, end, h, np.count_nonzero(hashes[part:end + width] == least[part]) > 1
 
 
 def suffix_array(data: np.ndarray, depth: int = MIN_BYTES) -> np.ndarray:
@@ -141,16 +145,17 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, split_bytes: int =
             rows = [(*run, source, doc_id, len(data))
                     for source, doc_id, data in zip(batch["source"], batch["doc_id"], map(_bytes, batch["text"]))
                     for run in filed_starts(np.frombuffer(data, np.uint8), length)]
-            yield pd.DataFrame(rows, columns=["first", "last", "hash", "source", "doc_id", "size"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["first", "last", "hash", "again", "source", "doc_id", "size"]).astype({"doc_id": "Int64"})
 
     texts = docs.select(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("source"), "doc_id", "text")
-    filed = settle(texts.mapInPandas(file, "first long, last long, hash long, source binary, doc_id long, size long"),
+    filed = settle(texts.mapInPandas(file, "first long, last long, hash long, again boolean, source binary, doc_id long, size long"),
                    "filed-starts")
     # equal texts: their starts agree, so the hashes below count texts once
     copies = (filed.filter("first = 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")))
     place = F.struct("source", "first")
-    shared = (filed.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n"))
-              .filter("low <> high")
+    shared = (filed.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n"),
+                                        F.max("again").alias("again"))
+              .filter("low <> high or again")
               .select("hash", F.ceil(F.col("n") * 2 * length / F.lit(split_bytes)).cast("int").alias("pools")))
     runs = (filed.join(shared, "hash").groupBy("source").agg(F.min(F.struct("doc_id")).alias("one"),
                                                             F.collect_set(F.struct("first", "last", "hash", "pools")).alias("runs")))
