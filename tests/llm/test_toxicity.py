@@ -8,25 +8,27 @@ import pytest
 
 from tests.conftest import data_root
 from tripspark.llm import queries
-from tripspark.llm.toxicity import Restorer, letter_trigrams, score_documents
+from tripspark.llm.toxicity import Restorer, common_words, letter_trigrams, score_documents
 
 PLAIN = "you are an idiot and a stupid loser , this is trash from the clown "
 
 
 @pytest.fixture(scope="module")
 def restore(spark):
-    return Restorer(letter_trigrams(spark.createDataFrame([(PLAIN * 20,)], "text string")))
+    docs = spark.createDataFrame([(PLAIN * 20,)], "text string")
+    return Restorer(letter_trigrams(docs), common_words(docs))
 
 
 @pytest.mark.parametrize("disguised, plain", [  # invented spellings
     ("1d10t", "idiot"), ("l0s3r", "loser"), ("s t u p i d", "stupid"), ("tr@sh", "trash"), ("idiooooot", "idiot"),
-    ("c.l.o.w.n", "clown"), ("$tupid", "stupid")])
+    ("c.l.o.w.n", "clown"), ("$tupid", "stupid"), ("i d 1 o t", "idiot"), ("l 0 s e r", "loser"), ("$.t.u.p.1.d", "stupid"),
+    ("a s t u p i d", "a stupid"), ("s t u p 1 d l 0 s e r", "stupid loser")])
 def test_restores_disguised_words(restore, disguised, plain):
     assert restore(f"you {disguised} there") == f"you {plain} there"
 
 
 def test_leaves_plain_text_and_numbers(restore):
-    for text in ("a clean text, with 42 numbers and 2024", "", "the été of 1999"):
+    for text in ("a clean text, with 42 numbers and 2024", "", "the été of 1999", "rows 1 2 3 4 and 1.2.3"):
         assert restore(text) == text
     assert restore(None) == ""
 

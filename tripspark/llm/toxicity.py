@@ -3,7 +3,8 @@
 Disguises (look-alike characters, letters spelled apart, stretched letters) are treated as a
 noisy channel. A suspicious span becomes a lattice of the letters each character may stand for,
 and a Viterbi search picks the spelling that a character trigram model of the corpus finds most
-likely. Restored texts are then scored by a logistic model over words and word beginnings.
+likely. Letters spelled apart do not show where words end, so they are cut into the likeliest
+words of the corpus. Restored texts are then scored by a logistic model over words and word beginnings.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.llm.tables import id_remainder
+from tripspark.llm.tables import id_remainder, settle
 from tripspark.session import broadcast_if_small
 
 # letters that each look-alike character may stand for
@@ -27,7 +28,8 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 LETTER = r"[^\W\d_]"
 LEET = re.escape("".join(LOOKALIKES))
-SPELLED_APART = re.compile(rf"(?<!\w)(?:{LETTER}[ .*_\-]){{2,}}{LETTER}(?!\w)")
+SPELLED_APART = re.compile(rf"(?<!\w)(?:[\w{LEET}][ .*_\-]){{2,}}[\w{LEET}](?!\w)")
+BETWEEN = re.compile(r"[ .*_\-]")
 LOOKALIKE_OR_STRETCHED = re.compile(
     rf"(?=[{LEET}]*{LETTER})[\w{LEET}]*(?:{LETTER}[{LEET}]+{LETTER}|[{LEET}]{LETTER}{{2}})[\w{LEET}]*"
     rf"|\w*({LETTER})\1\1\w*")
@@ -37,6 +39,9 @@ MAX_DISGUISE = 40
 """Longer tokens are identifiers, not words, and stay as they are."""
 WORDS = re.compile(rf"{LETTER}+")
 MAX_KNOWN = 400_000
+MAX_WORDS, MAX_LETTERS, RARE = 50_000, 20, 1_000_000
+WORD_COST = 4.0
+"""What each further word costs: most runs of single letters spell one word."""
 BOUNDARY, OTHER, SYMBOLS = 26, 27, 28
 SWAP_COST, DROP_COST = 0.5, 0.2
 STEMS = (4, 5, 6)
@@ -75,17 +80,29 @@ def letter_trigrams(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(2, keepdims=True))
 
 
+def common_words(docs: DataFrame) -> dict[str, int]:
+    """How often each of the ``MAX_WORDS`` commonest words occurs; one in ``RARE`` words must be it."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    counts = words.filter(F.length("word").between(1, MAX_LETTERS)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = settle(counts, "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    counts = counts.filter(F.col("n") * RARE >= total)  # few, however many words the corpus has
+    return {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(MAX_WORDS).collect()}
+
+
 class Restorer:
     """Rewrites the disguised spans of a text in plain letters."""
 
-    def __init__(self, trigrams: np.ndarray):
-        self.__setstate__((-trigrams).tolist())
+    def __init__(self, trigrams: np.ndarray, words: dict[str, int] | None = None):
+        total = math.log(sum((words or {}).values()) + 1)
+        self.__setstate__(((-trigrams).tolist(), {w: total - math.log(n) for w, n in (words or {}).items()}, total))
 
-    def __getstate__(self) -> list:
-        return self.cost
+    def __getstate__(self) -> tuple:
+        return self.cost, self.words, self.unknown
 
-    def __setstate__(self, cost: list) -> None:  # each Python worker keeps a cache of its own
-        self.cost, self.known = cost, {}  # known: features by token, for one choice of features
+    def __setstate__(self, state: tuple) -> None:  # each Python worker keeps a cache of its own
+        self.cost, self.words, self.unknown = state
+        self.known: dict = {}  # features by token, for one choice of features
         self.decode = lru_cache(maxsize=100_000)(self._decode)
 
     def _decode(self, span: str) -> str:
@@ -113,8 +130,27 @@ class Restorer:
             best = steps
         return min((cost + self.cost[a][b][BOUNDARY], text) for (a, b, _), (cost, text) in best.items())[1]
 
+    def _part(self, letters: str) -> str:
+        """``letters`` cut into the likeliest words; what is no known word costs more with each letter."""
+        best = [(0.0, 0)]  # cost, and start of the last word, by end
+        for end in range(1, len(letters) + 1):
+            best.append(min((best[start][0] + WORD_COST + self.words.get(letters[start:end], self.unknown + 2.3 * (end - start)), start)
+                            for start in range(max(0, end - MAX_LETTERS), end)))
+        words, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            words.append(letters[start:end])
+            end = start
+        return " ".join(reversed(words))
+
+    def _spelled(self, span: str) -> str:
+        if not WORDS.search(span):  # numbers
+            return span
+        letters = BETWEEN.sub("", span)
+        return self._part(self.decode(letters) if SUSPECT.search(letters) else letters)
+
     def _join(self, text: str | None) -> str:
-        return SPELLED_APART.sub(lambda m: self.decode(m[0]), (text or "").lower())
+        return SPELLED_APART.sub(lambda m: self._spelled(m[0]), (text or "").lower())
 
     def _token(self, token: str) -> str:
         return LOOKALIKE_OR_STRETCHED.sub(lambda m: self.decode(m[0]), token) if SUSPECT.search(token) else token
@@ -206,7 +242,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, predict_at: float = PRED
     marks = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labelled = (docs.filter(~held_out).select("doc_id", "text")
                 .join(broadcast_if_small(marks, MAX_BROADCAST_LABELS), "doc_id").select("text", "toxic"))
-    restore = Restorer(letter_trigrams(docs))
+    restore = Restorer(letter_trigrams(docs), common_words(docs))
     weights = learn_weights(labelled, restore)
 
     @F.pandas_udf("double")
