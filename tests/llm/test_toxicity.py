@@ -27,6 +27,11 @@ def test_restores_disguised_words(restore, disguised, plain):
     assert restore(f"you {disguised} there") == f"you {plain} there"
 
 
+def test_restores_long_disguises(restore):  # invented spellings
+    assert restore("you " + " ".join("stupididiotandloserfromthetrash") + " there") == "you stupid idiot and loser from the trash there"
+    assert restore("you idi" + "o" * 20_000 + "t there") == "you idiot there"
+
+
 def test_leaves_plain_text_and_numbers(restore):
     for text in ("a clean text, with 42 numbers and 2024", "", "the été of 1999", "rows 1 2 3 4 and 1.2.3"):
         assert restore(text) == text

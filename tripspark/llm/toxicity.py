@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,8 @@ LOOKALIKE_OR_STRETCHED = re.compile(
     rf"|\w*({LETTER})\1\1\w*")
 SUSPECT = re.compile(rf"[{LEET}]|(.)\1\1")
 TOKEN = re.compile(r"\S+")
-MAX_DISGUISE = 40
-"""Longer tokens are identifiers, not words, and stay as they are."""
+MAX_CACHED = 40
+"""Longer spans rarely occur again, so they are decoded each time instead of filling the cache."""
 WORDS = re.compile(rf"{LETTER}+")
 MAX_KNOWN = 400_000
 MAX_WORDS, MAX_LETTERS, RARE = 50_000, 20, 1_000_000
@@ -103,17 +104,19 @@ class Restorer:
     def __setstate__(self, state: tuple) -> None:  # each Python worker keeps a cache of its own
         self.cost, self.words, self.unknown = state
         self.known: dict = {}  # features by token, for one choice of features
-        self.decode = lru_cache(maxsize=100_000)(self._decode)
+        self.cached = lru_cache(maxsize=100_000)(self._decode)
+
+    def decode(self, span: str) -> str:
+        return self.cached(span) if len(span) <= MAX_CACHED else self._decode(span)
 
     def _decode(self, span: str) -> str:
         """The cheapest path through the lattice of ``span``: Viterbi over the last two letters."""
-        if len(span) > MAX_DISGUISE:
-            return span
-        best = {(BOUNDARY, BOUNDARY, ""): (0.0, "")}  # (letter before last, last, its character) -> (cost, text)
+        # (letter before last, last, its character) -> (cost, path); a path is its last character and the path before
+        best: dict = {(BOUNDARY, BOUNDARY, ""): (0.0, None)}
         for char in span:
             letters = LOOKALIKES.get(char, "")
             steps: dict = {}
-            for (a, b, last), (cost, text) in best.items():
+            for (a, b, last), (cost, path) in best.items():
                 options = [(letter, SWAP_COST) for letter in letters]
                 if char.isalpha():
                     options.append((char, 0.0))
@@ -122,13 +125,18 @@ class Restorer:
                     total = cost + extra + self.cost[a][b][c]
                     key = (b, c, letter)
                     if key not in steps or total < steps[key][0]:
-                        steps[key] = (total, text + letter)
+                        steps[key] = (total, (letter, path))
                 if not options or char == last or (last and last in letters):  # a separator, or a letter stretched
                     key, total = (a, b, last), cost + DROP_COST
                     if key not in steps or total < steps[key][0]:
-                        steps[key] = (total, text)
+                        steps[key] = (total, path)
             best = steps
-        return min((cost + self.cost[a][b][BOUNDARY], text) for (a, b, _), (cost, text) in best.items())[1]
+        path = min(((cost + self.cost[a][b][BOUNDARY], path) for (a, b, _), (cost, path) in best.items()), key=itemgetter(0))[1]
+        letters = []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def _part(self, letters: str) -> str:
         """``letters`` cut into the likeliest words; what is no known word costs more with each letter."""
