@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import (captures, context_tree, decontamination, exact_dedup, mixing, repeated_passages, secret_scan,
-                           simhash, toxicity)
+from tripspark.llm import (captures, context_tree, decontamination, exact_dedup, line_dedup, mixing, repeated_passages,
+                           secret_scan, simhash, source_audit, toxicity)
 from tripspark.sources.tables import read_table
 
 
@@ -66,3 +66,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in passages that occur elsewhere, and what is left."""
     return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms set each of them off."""
+    return source_audit.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document many others share, and what is left without them."""
+    cut = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
