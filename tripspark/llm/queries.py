@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.llm import (captures, context_tree, decontamination, exact_dedup, line_dedup, mixing, repeated_passages,
-                           secret_scan, simhash, source_audit, toxicity)
+                           secret_scan, simhash, source_audit, token_alignment, toxicity)
 from tripspark.sources.tables import read_table
 
 
@@ -73,6 +75,16 @@ def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audit.source_divergence(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer agree on each document.
+
+    Their files lie in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document many others share, and what is left without them."""
     cut = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"))

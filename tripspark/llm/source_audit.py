@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripspark.llm.tables import settle
+from tripspark.llm.tables import number, settle
 from tripspark.session import broadcast_if_small
 
 MIN_DOCS, TOP_TERMS = 30, 50
@@ -99,11 +99,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
         for low, high in zip(cuts, cuts[1:]):
             rows = batch.slice(low, high - low)
-            pairs = pd.MultiIndex.from_arrays([rows["lang"].to_pylist(), rows["source"].to_pylist()])
-            group, groups = pairs.factorize()
+            group, groups = number(zip(rows["lang"].to_pylist(), rows["source"].to_pylist()))
             order = np.argsort(group, kind="stable")
             texts = rows["text"].cast(pa.binary()).take(pa.array(order)).to_pylist()
-            lang, source = (pa.array(groups.get_level_values(i), pa.string()) for i in (0, 1))
+            lang, source = (pa.array(names, pa.string()) for names in zip(*groups))
             none = np.zeros(len(groups), np.int64)
             yield pa.RecordBatch.from_arrays([lang, source, pa.array([""] * len(groups)), pa.array(none), pa.array(none)], names)
             for of, term, n, docs in count_runs(texts, group[order]):

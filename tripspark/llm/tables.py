@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,13 @@ def ascii_lower(text: Column) -> Column:
 def id_remainder(doc_id: Column, parts: int) -> Column:
     """crc32 of the id written as text, modulo ``parts``; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def number(values: Iterable[Hashable]) -> tuple[np.ndarray, list]:
+    """A number for each value, equal ones alike, and the distinct values in order of appearance.
+
+    Unlike the factorisation in pandas, this tells texts apart that differ only after a zero character.
+    """
+    seen: dict[Hashable, int] = {}
+    codes = np.array([seen.setdefault(v, len(seen)) for v in values], np.int64)
+    return codes, list(seen)
