@@ -72,10 +72,11 @@ def test_against_all_token_pairs(spark, monkeypatch, seed, stretch, pairs, chunk
     docs = made_up_documents(seed)
     one, two = (make(open(path, "rb").read()) for make, path in
                 zip((token_alignment.Vocabulary.byte_level, token_alignment.Vocabulary.pieces), FILES))
-    whole = token_alignment.align([t or "" for _, t in docs], one, two)
+    whole = token_alignment.align([t or "" for _, t in docs], token_alignment.Words(one, two))
     monkeypatch.setattr(token_alignment, "STRETCH", stretch)
     monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", 2)
-    cut = token_alignment.align([t or "" for _, t in docs], one, two)
+    monkeypatch.setattr(token_alignment, "MAX_WORDS", chunk)
+    cut = token_alignment.align([t or "" for _, t in docs], token_alignment.Words(one, two))
     assert whole.drop(columns=["pairs", "times"]).equals(cut.drop(columns=["pairs", "times"]))
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     assert sorted((r[0] or 0, *r[1:]) for r in align_tokenizers(df, *FILES).collect()) == plain(docs)

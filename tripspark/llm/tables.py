@@ -35,11 +35,12 @@ def id_remainder(doc_id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def number(values: Iterable[Hashable]) -> tuple[np.ndarray, list]:
+def number(values: Iterable[Hashable], seen: dict[Hashable, int] | None = None) -> tuple[np.ndarray, list]:
     """A number for each value, equal ones alike, and the distinct values in order of appearance.
 
-    Unlike the factorisation in pandas, this tells texts apart that differ only after a zero character.
+    ``seen`` holds numbers given earlier and takes the new ones. Unlike the factorisation in
+    pandas, this tells texts apart that differ only after a zero character.
     """
-    seen: dict[Hashable, int] = {}
+    seen = {} if seen is None else seen
     codes = np.array([seen.setdefault(v, len(seen)) for v in values], np.int64)
     return codes, list(seen)

@@ -27,7 +27,7 @@ CHUNK_CHARS = 1 << 21
 STRETCH = 128
 """Tokens of the first tokenizer in one stretch of a long document."""
 BROADCAST_PAIRS = 1 << 20
-WORDS_AT_ONCE = 500
+WORDS_AT_ONCE, MAX_WORDS = 500, 400_000
 
 WORD = re.compile(r" (?:[^ ]+|(?<![!-~\w]) )*")
 """A space and what follows up to the next space after a visible character. Neither tokenizer has a token across its ends."""
@@ -69,27 +69,56 @@ class Vocabulary:
         space = names.index("▁")
         return cls(lambda texts: [processor.encode(t[1:]) if t != " " else [space] for t in texts], tokens)
 
-    def cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all words in a row, where each word's ids start (and the end), and which words come back whole."""
-        runs, run = [], []
-        for word in words:  # several words at once, unless white space at an end could join two of them
-            if len(run) == WORDS_AT_ONCE or run and not VISIBLE.match(run[-1][-1]):
-                runs.append(run)
-                run = []
-            run.append(word)
-        runs.append(run)
-        ids, sizes, whole = [], [], []
-        for run, got in zip(runs, self.encode(["".join(run) for run in runs])):
-            same = b"".join([self.tokens[i] for i in got]) == "".join(run).encode()
-            for part, cut in [(run, got)] if same else zip([[w] for w in run], self.encode(run)):
-                good = same or b"".join([self.tokens[i] for i in cut]) == part[0].encode()
-                cut = np.array(cut if good else [], np.int64)
-                ends = np.cumsum([len(w.encode()) for w in part])
-                upto = np.searchsorted(np.cumsum(self.n_bytes[cut]), ends, "left") + 1 if good else np.zeros(1, np.int64)
-                ids.append(cut)
-                sizes.append(np.diff(upto, prepend=0))
-                whole += [good] * len(part)
-        return np.concatenate(ids), np.cumsum(np.concatenate([[0], *sizes])), np.array(whole, bool)
+    def cut(self, run: list[str], n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of a run of words, how many each word has, and whether they spell it out."""
+        ids = self.encode(["".join(run)])[0]
+        if b"".join([self.tokens[i] for i in ids]) == "".join(run).encode():
+            last = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(n_bytes))
+            return np.array(ids), np.diff(last + 1, prepend=0), np.ones(len(run), bool)
+        each = self.encode(run)
+        good = [b"".join([self.tokens[i] for i in ids]) == word.encode() for word, ids in zip(run, each)]
+        each = [ids if ok else [] for ids, ok in zip(each, good)]
+        return np.array([i for ids in each for i in ids], np.int64), np.array([len(ids) for ids in each]), np.array(good)
+
+
+class Words:
+    """Words of the texts so far and the ids that both tokenizers give them, so that a repeated word is cut once."""
+
+    def __init__(self, *vocabularies: Vocabulary):
+        self.vocabularies = vocabularies
+        self.marks = [f"{i}{mark}" for i in range(max(len(v.tokens) for v in vocabularies)) for mark in ",;|"]
+        self._clear()
+
+    def _clear(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int64) for _ in self.vocabularies]
+        self.start = [np.zeros(1, np.int64) for _ in self.vocabularies]
+        self.whole = np.zeros(0, bool)
+
+    def look_up(self, words: Iterator[str]) -> np.ndarray:
+        """A code for each word; ``ids[start[code]:start[code + 1]]`` are its ids, and ``whole`` says if they spell it out."""
+        if len(self.codes) > MAX_WORDS:
+            self._clear()
+        known = len(self.codes)
+        codes, distinct = number(words, self.codes)
+        runs: list[list[str]] = []
+        open_end = True  # white space at an end could join two words
+        for word in distinct[known:]:
+            if open_end or len(runs[-1]) == WORDS_AT_ONCE:
+                runs.append([])
+            runs[-1].append(word)
+            open_end = not ("!" <= word[-1] <= "~" or VISIBLE.match(word[-1]))
+        sizes = [np.array([len(w.encode()) for w in run]) for run in runs]
+        whole = np.ones(len(distinct) - known, bool)
+        for k, vocabulary in enumerate(self.vocabularies):
+            cuts = [vocabulary.cut(run, size) for run, size in zip(runs, sizes)]
+            if cuts:
+                ids, counts, good = (np.concatenate(x) for x in zip(*cuts))
+                self.start[k] = np.concatenate([self.start[k], len(self.ids[k]) + np.cumsum(counts)])
+                self.ids[k] = np.concatenate([self.ids[k], ids])
+                whole &= good
+        self.whole = np.concatenate([self.whole, whole])
+        return codes
 
 
 def _take(values: np.ndarray, start: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,31 +153,27 @@ def merge(end_a: np.ndarray, end_b: np.ndarray, first: np.ndarray) -> tuple[np.n
     return tuple(np.concatenate(x or none) for x in (links_a, links_b, cuts))
 
 
-def _spell_groups(a: np.ndarray, b: np.ndarray, close_a: np.ndarray, close_b: np.ndarray) -> list[str]:
+def _spell_groups(a: np.ndarray, b: np.ndarray, close_a: np.ndarray, close_b: np.ndarray, marks: list[str]) -> list[str]:
     """Every id with the mark after it, group by group: ``a1,a2|b1;a3|b2,b3;``."""
     ends_a, ends_b = np.flatnonzero(close_a) + 1, np.flatnonzero(close_b) + 1
-    order = np.empty(len(a) + len(b), np.int64)
-    order[np.arange(len(a)) + np.concatenate([[0], ends_b])[np.cumsum(close_a) - close_a]] = 3 * a + 2 * close_a
-    order[np.arange(len(b)) + ends_a[np.cumsum(close_b) - close_b]] = 3 * b + close_b
-    used, code = np.unique(order, return_inverse=True)
-    marks = [f"{x // 3}{',;|'[x % 3]}" for x in used.tolist()]
+    code = np.empty(len(a) + len(b), np.int64)
+    code[np.arange(len(a)) + np.concatenate([[0], ends_b])[np.cumsum(close_a) - close_a]] = 3 * a + 2 * close_a
+    code[np.arange(len(b)) + ends_a[np.cumsum(close_b) - close_b]] = 3 * b + close_b
     return list(map(marks.__getitem__, code.tolist()))
 
 
-def align(texts: list[str], one: Vocabulary, two: Vocabulary) -> pd.DataFrame:
+def align(texts: list[str], known: Words) -> pd.DataFrame:
     """n_a, n_b, n_groups, n_links, groups_sha256, pairs (distinct linked ids) and times (links of each), per text."""
     words = [WORD.findall(" " + t) if t else [] for t in texts]
-    codes, distinct = number(w for text in words for w in text)
+    one, two = known.vocabularies
+    codes = known.look_up(w for text in words for w in text)
     upto = np.concatenate([[0], np.cumsum([len(text) for text in words], dtype=np.int64)])
-    cut_a, cut_b = (v.cut(distinct) if distinct else (np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool))
-                    for v in (one, two))
-    bad = np.concatenate([[0], np.cumsum(~(cut_a[2] & cut_b[2])[codes])])
+    bad = np.concatenate([[0], np.cumsum(~known.whole[codes])])
     whole = bad[upto[1:]] == bad[upto[:-1]]
     sizes = np.diff(upto)
     codes = codes[np.repeat(whole, sizes)]
     upto = np.concatenate([[0], np.cumsum(sizes * whole)])
-    a, before_a = _take(cut_a[0], cut_a[1], codes)
-    b, before_b = _take(cut_b[0], cut_b[1], codes)
+    (a, before_a), (b, before_b) = (_take(ids, start, codes) for ids, start in zip(known.ids, known.start))
     first_a, first_b = before_a[upto], before_b[upto]
     end_a, end_b = np.cumsum(one.n_bytes[a]), np.cumsum(two.n_bytes[b])
     link_a, link_b, cuts = merge(end_a, end_b, first_a[:-1][np.diff(first_a) > 0])
@@ -156,7 +181,7 @@ def align(texts: list[str], one: Vocabulary, two: Vocabulary) -> pd.DataFrame:
     close_a, close_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     close_a[cuts] = 1
     close_b[np.searchsorted(end_b, end_a[cuts])] = 1
-    marks = _spell_groups(a, b, close_a, close_b)
+    marks = _spell_groups(a, b, close_a, close_b, known.marks)
     bounds = (first_a + first_b).tolist()
     spelled = ["".join(marks[low:high])[:-1] for low, high in zip(bounds, bounds[1:])]
 
@@ -182,10 +207,10 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def aligned_documents(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """What :func:`align` tells about each document, with its doc_id and a number of its own (row)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = Vocabulary.byte_level(byte_level), Vocabulary.pieces(pieces)
+        known = Words(Vocabulary.byte_level(byte_level), Vocabulary.pieces(pieces))
         for batch in batches:
             for rows in _chunks(batch):
-                told = align([t or "" for t in rows["text"].to_pylist()], one, two)
+                told = align([t or "" for t in rows["text"].to_pylist()], known)
                 columns = [rows["doc_id"], *(pa.array(told[c]) for c in told.columns)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *told.columns])
 
