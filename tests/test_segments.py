@@ -119,3 +119,14 @@ def test_segment_profiles_cover_every_trip(spark):
     assert len(profiles) == 5 and sum(r["trips"] for r in profiles) == trips.count()
     airport = [r for r in profiles if r["mean_distance"] > 10]
     assert len(airport) == 1 and airport[0]["trips"] == 200
+
+
+def test_the_same_trips_stored_elsewhere_get_the_same_segments(spark, small_dir, scratch):
+    trips = clean_trip_rows(spark, small_dir)
+    labelled = []
+    for name, parts in (("one", 1), ("other", 5)):
+        trips.repartition(parts).write.parquet(f"{scratch}/{name}")
+        stored = spark.read.parquet(f"{scratch}/{name}")
+        segmented = segments.assign_segments(segments.fit_segments(stored, train_fraction=0.3), stored)
+        labelled.append(sorted(map(str, segmented.select(*sorted(segmented.columns)).collect())))
+    assert labelled[0] == labelled[1]

@@ -31,6 +31,7 @@ CODES = ("ratecode_id", "payment_type")
 DEFAULT_K = 5
 DEFAULT_MAX_ITER = 40
 DEFAULT_TRAIN_FRACTION = 0.03
+ROWS_PER_PART = 100_000
 
 
 def fit_features(trips: DataFrame, weekend_days: Sequence[int] = DEFAULT_WEEKEND_DAYS) -> SQLTransformer:
@@ -65,19 +66,34 @@ def sample_trips(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
         return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def draw_by_value(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each distinct trip with probability ``fraction``, by a hash of its values.
+
+    The same seed draws the same trips wherever and however they are stored; exact repeats of a
+    trip are drawn together.
+    """
+    values = F.xxhash64(*sorted(trips.columns), F.lit(seed))
+    return trips.where(F.shiftrightunsigned(values, 11) < int(fraction * (1 << 53)))
+
+
 def fit_segments(trips: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                  train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = 42) -> PipelineModel:
     """Fit the features and k-means on a seeded sample of the trips.
 
-    The sample is persisted while both are fitted, so the source is scanned and cleaned
-    once rather than twice; executors that are lost recompute their part.
+    k-means picks its first centres partition by partition, so the sample is dealt out and sorted by its values:
+    the same trips and seed give the same segments. The sample is persisted while both are
+    fitted; executors that are lost recompute their part.
     """
-    sample = sample_trips(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    drawn = draw_by_value(trips, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = sorted(trips.columns)
+    sample = (drawn.repartition(1 + drawn.count() // ROWS_PER_PART, *columns).sortWithinPartitions(*columns)
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
         return Pipeline(stages=[fit_features(sample), kmeans]).fit(sample)
     finally:
         sample.unpersist()
+        drawn.unpersist()
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
