@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from tripspark.operators import occupancy
+from pyspark.sql import functions as F
+
+from tripspark.operators import occupancy, summaries
+from tripspark.plans import demand
+from tripspark.plans.trip_statistics import clean_trip_rows
 
 
 def test_shareable_trips_match_a_comparison_of_all_pairs(spark):
@@ -30,3 +34,19 @@ def test_stretches_run_over_midnight_and_add_up(spark):
     zone = [(5, at(12, 23, 50), at(13, 0, 10), 2), (5, at(13, 0, 10), at(14, 1, 0), 1), (6, at(13, 0, 10), at(13, 0, 11), 1)]
     city = [(0, at(12, 23, 50), at(13, 0, 11), 2), (0, at(13, 0, 11), at(14, 1, 0), 1)]
     assert got == sorted(zone + city)
+
+
+def test_rolling_quantiles_within_one_percent_of_the_ranks(spark, odd_dir, scratch):
+    trips = clean_trip_rows(spark, odd_dir).select(F.to_date("pickup_datetime").alias("date"), "trip_distance", "total_amount").toPandas()
+    got = demand.rolling_trip_quantiles(spark, odd_dir, f"{scratch}/summaries").toPandas()
+    assert len(got) == trips["date"].nunique() * 9 and not got["value"].isna().any()
+    for measure in ("trip_distance", "total_amount"):
+        for row in got[got["measure"] == measure].iloc[::7].itertuples():
+            near = trips[(trips["date"] <= row.date) & (trips["date"] > row.date - dt.timedelta(days=28))][measure]
+            assert row.trips == len(near) and (near == row.value).any()
+            room = 1 + 0.01 * len(near)
+            assert (near < row.value).sum() + 1 - room <= row.p * len(near) <= (near <= row.value).sum() + room
+    stored = spark.read.parquet(f"{scratch}/summaries")
+    days = summaries.quantiles_between(stored, dt.date(2012, 1, 1), dt.date(2014, 12, 31), [0.5]).toPandas()
+    inside = trips[trips["date"].map(lambda d: 2012 <= d.year <= 2014)]
+    assert set(days["trips"]) == {len(inside)}

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.conftest import assert_frames_match, duckdb_frame
 from tripspark.plans.sql import load
 from tripspark.plans.trip_statistics import clean_trip_rows, daily_pickups
+from tripspark.streaming import surges
 from tripspark.streaming import trips as st
 
 
@@ -56,3 +57,20 @@ def test_stream_daily_pickups_counts_late_rows_once(spark, odd_dir, scratch):
     expected = duckdb_frame(odd_dir, load("daily_pickups"))
     assert_frames_match(final.toPandas(), expected)
     assert_frames_match(final.toPandas(), daily_pickups(spark, odd_dir).toPandas())
+
+
+def test_surges_are_corrected_by_late_trips(spark, odd_dir, scratch):
+    first, final = _stream_in_two_runs(spark, odd_dir, scratch, surges.stream_surges, surges.read_surges)
+    assert first > 0
+    assert_frames_match(final.toPandas(), duckdb_frame(odd_dir, load("stream_demand_surges")))
+
+
+def test_usual_pickups_revoke_a_surge(spark, scratch):
+    zone_hour = lambda hour, trips: spark.createDataFrame([(7, hour, trips)], surges.COUNTS)
+    report = surges._reporter(scratch)
+    report(zone_hour(24 * 100 + 5, 3), 0)
+    assert [(r["trips"], r["usual"]) for r in surges.read_surges(spark, scratch).collect()] == [(3, 0.0)]
+    for _ in range(2):  # the same micro-batch again changes nothing
+        report(zone_hour(24 * 72 + 5, 28), 1)  # made-up late trips, 28 days before: usual is now 1
+        surge, = surges.read_surges(spark, scratch).collect()
+        assert (surge["trips"], surge["hour_start"].hour) == (28, 5)

@@ -20,7 +20,8 @@ def wall_minute(time: str) -> Column:
     return F.expr(f"unix_date(to_date({time})) * {DAY}L + hour({time}) * 60 + minute({time})")
 
 
-def _at(minute: str) -> Column:
+def wall_time(minute: str) -> Column:
+    """The wall-clock time of a whole minute since 1970."""
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(cast({minute} div {DAY} as int), 0, cast({minute} % {DAY} as int))")
 
 
@@ -48,8 +49,8 @@ def trips_under_way(trips: DataFrame) -> DataFrame:
     stretches = changes.join(by_day, ["zone", "day"]).select(
         "zone", "minute", F.coalesce(F.lead("minute").over(minutes), "next_day").alias("until"),
         (F.col("before") + F.sum("change").over(minutes)).alias("trips"))
-    return stretches.filter("trips > 0").select(F.col("zone").alias("pickup_location_id"), _at("minute").alias("from_minute"),
-                                                _at("until").alias("to_minute"), "trips")
+    return stretches.filter("trips > 0").select(F.col("zone").alias("pickup_location_id"), wall_time("minute").alias("from_minute"),
+                                                wall_time("until").alias("to_minute"), "trips")
 
 
 def shareable_trips(trips: DataFrame) -> DataFrame:

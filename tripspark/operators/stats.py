@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripspark.functions import columns as C
 from tripspark.operators.cleaning import CARD_PAYMENT
+from tripspark.operators.summaries import daily_summaries, merged_quantiles
 
 ColumnFn = Callable[[], Column]
 
@@ -374,22 +375,13 @@ QUANTILE_PROBABILITIES = (0.25, 0.5, 0.75, 0.99)
 
 
 def approx_trip_quantiles_by_year(trips: DataFrame, probabilities: Sequence[float] = QUANTILE_PROBABILITIES,
-                                  accuracy: int = 1000, by: Sequence[str] = ()) -> DataFrame:
-    """Approximate quantiles of duration (s), distance and total per year, one sketch each.
+                                  by: Sequence[str] = ()) -> DataFrame:
+    """Approximate quantiles of duration (s), distance and total per year.
 
-    ``percentile_approx`` keeps a bounded summary per group (rank error about 1 / accuracy),
-    merged map-side, so no group's values are ever gathered in one place.
+    Trips are summarised per day, and a year merges its days, so no task gets a whole year's partial summaries.
     """
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    measures = {"duration_s": C.duration_seconds().cast("double"),
-                "trip_distance": F.col("trip_distance"),
-                "total_amount": F.col("total_amount")}
-    agg = trips.groupBy(C.pickup_year().alias("year"), *by).agg(
-        *[F.percentile_approx(expr, probs, accuracy).alias(name) for name, expr in measures.items()])
-    stacked = agg.select("year", *by, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.col(name).alias("values")) for name in measures])))
-    return stacked.select("year", *by, "measure", F.posexplode("values").alias("i", "value")).select(
-        "year", *by, "measure", F.element_at(probs, F.col("i") + 1).alias("p"), F.col("value").cast("double"))
+    yearly = daily_summaries(trips, by).withColumn("year", F.year("date"))
+    return merged_quantiles(yearly, ["year", *by], probabilities).drop("trips")
 
 
 def approx_distinct_routes_by_month(trips: DataFrame, rsd: float = 0.01, by: Sequence[str] = ()) -> DataFrame:

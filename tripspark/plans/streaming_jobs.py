@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripspark.schema import CLEAN_COLUMNS
 from tripspark.session import is_folder, table_path, work_folder
+from tripspark.streaming import surges
 from tripspark.streaming import trips as st
 
 
@@ -49,3 +50,13 @@ def stream_daily_pickups(spark: SparkSession, data_dir: str, out_path: str | Non
     ckpt = checkpoint or f"{root}/checkpoint"
     st.stream_daily_pickups(_source(spark, data_dir, max_files_per_trigger), out, ckpt).awaitTermination()
     return st.read_daily_pickups(spark, out)
+
+
+def stream_demand_surges(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Report zones and hours with far more clean pickups than usual from a stream of common trips."""
+    root = work_folder(spark, "stream-surges") if out_path is None or checkpoint is None else None
+    out = out_path or f"{root}/surges"
+    ckpt = checkpoint or f"{root}/checkpoint"
+    surges.stream_surges(_source(spark, data_dir, max_files_per_trigger), out, ckpt).awaitTermination()
+    return surges.read_surges(spark, out)
