@@ -1,6 +1,7 @@
 """Toxicity: restored spelling, and accuracy on held-out documents."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.conftest import data_root
 from tripspark.llm import queries
-from tripspark.llm.toxicity import Restorer, common_words, letter_trigrams, score_documents
+from tripspark.llm.toxicity import BOUNDARY, DROP_COST, LOOKALIKES, SWAP_COST, Restorer, _symbol, common_words, letter_trigrams, score_documents
 
 PLAIN = "you are an idiot and a stupid loser , this is trash from the clown "
 
@@ -32,6 +33,40 @@ def test_restores_long_disguises(restore):  # invented spellings
     assert restore("you idi" + "o" * 20_000 + "t there") == "you idiot there"
 
 
+@pytest.mark.parametrize("token", ["7" * 1_000_000, "_" * 1_000_000, "ab" * 500_000 + "3x", "1234567890" * 100_000 + "x"])
+def test_long_tokens_take_seconds(restore, token):
+    start = time.process_time()
+    restore.features(f"you {token} there")
+    assert time.process_time() - start < 60  # a search that starts again at every character takes hours
+
+
+def all_spellings(restore, span):
+    """Every way to read ``span``, with its cost, cheapest first."""
+    def read(at, letters):
+        if at == len(span):
+            marks = [BOUNDARY, BOUNDARY, *map(_symbol, letters), BOUNDARY]
+            yield sum(restore.cost[a][b][c] for a, b, c in zip(marks, marks[1:], marks[2:])), letters
+            return
+        char, likely = span[at], LOOKALIKES.get(span[at], "")
+        options = [(x, SWAP_COST) for x in likely] + [(char, 0.0)] * char.isalpha()
+        if not options or letters and (letters[-1] == char or letters[-1] in likely):
+            options.append(("", DROP_COST))
+        for letter, extra in options:
+            yield from ((cost + extra, text) for cost, text in read(at + 1, letters + letter))
+    return sorted(read(0, ""))
+
+
+@pytest.mark.parametrize("span", ["1d10t", "1l1l1", "l0o0o3rr", "$$tup1d", "tr@@5h", "c1.0w-n", "aaa111b"])
+def test_search_finds_the_cheapest_spelling(restore, span):
+    assert restore.decode(span) == all_spellings(restore, span)[0][1]
+
+
+def test_few_toxic_labels_are_enough(spark):
+    docs = spark.createDataFrame([(i, f"{'an idiot wrote' if i % 25 == 0 else 'someone wrote'} line {i}") for i in range(100)], "doc_id long, text string")
+    got = score_documents(docs, docs.selectExpr("doc_id", "int(doc_id % 25 = 0) as toxic")).toPandas()
+    assert got.score[got.doc_id % 25 == 0].min() > got.score[got.doc_id % 25 != 0].max()
+
+
 def test_leaves_plain_text_and_numbers(restore):
     for text in ("a clean text, with 42 numbers and 2024", "", "the été of 1999", "rows 1 2 3 4 and 1.2.3"):
         assert restore(text) == text

@@ -31,11 +31,11 @@ LETTER = r"[^\W\d_]"
 LEET = re.escape("".join(LOOKALIKES))
 SPELLED_APART = re.compile(rf"(?<!\w)(?:[\w{LEET}][ .*_\-]){{2,}}[\w{LEET}](?!\w)")
 BETWEEN = re.compile(r"[ .*_\-]")
-LOOKALIKE_OR_STRETCHED = re.compile(
-    rf"(?=[{LEET}]*{LETTER})[\w{LEET}]*(?:{LETTER}[{LEET}]+{LETTER}|[{LEET}]{LETTER}{{2}})[\w{LEET}]*"
-    rf"|\w*({LETTER})\1\1\w*")
+RUN = re.compile(rf"[\w{LEET}]+")
+LOOKALIKE = re.compile(rf"{LETTER}[{LEET}]+{LETTER}|[{LEET}]{LETTER}{{2}}")
+STRETCHED = re.compile(rf"({LETTER})\1\1")
 SUSPECT = re.compile(rf"[{LEET}]|(.)\1\1")
-TOKEN = re.compile(r"\S+")
+TOKEN, PLAIN_RUN = re.compile(r"\S+"), re.compile(r"\w+")
 MAX_CACHED = 40
 """Longer spans rarely occur again, so they are decoded each time instead of filling the cache."""
 WORDS = re.compile(rf"{LETTER}+")
@@ -160,8 +160,15 @@ class Restorer:
     def _join(self, text: str | None) -> str:
         return SPELLED_APART.sub(lambda m: self._spelled(m[0]), (text or "").lower())
 
+    def _run(self, run: str) -> str:
+        """A run of letters and look-alikes restored; each search reads it once, however long it is."""
+        if LOOKALIKE.search(run):
+            head = run[:WORDS.search(run).start()].rstrip("".join(LOOKALIKES))
+            return head + self.decode(run[len(head):])
+        return PLAIN_RUN.sub(lambda m: self.decode(m[0]) if STRETCHED.search(m[0]) else m[0], run)
+
     def _token(self, token: str) -> str:
-        return LOOKALIKE_OR_STRETCHED.sub(lambda m: self.decode(m[0]), token) if SUSPECT.search(token) else token
+        return RUN.sub(lambda m: self._run(m[0]), token) if SUSPECT.search(token) else token
 
     def __call__(self, text: str | None) -> str:
         return TOKEN.sub(lambda m: self._token(m[0]), self._join(text))
@@ -185,8 +192,8 @@ def learn_weights(labelled: DataFrame, restore: Restorer, max_features: int = 50
                   max_rows: int = 100_000) -> dict[str, float]:
     """Logistic weights by feature, with the intercept under ``""``.
 
-    Features are the ``max_features`` most tied to toxic rows among all labelled rows. The
-    weights are fitted on at most ``max_rows`` labelled rows, taken in order of a hash of the text.
+    Features are the ``max_features`` most tied to toxic rows among all labelled rows, each in at least
+    ``min_toxic`` toxic rows, or in a quarter of them where there are few. The weights are fitted on at most ``max_rows`` labelled rows, taken in order of a hash of the text.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -210,7 +217,7 @@ def learn_weights(labelled: DataFrame, restore: Restorer, max_features: int = 50
     prior = math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 99))  # about 1 % where no label says otherwise
     counts = (labelled.mapInPandas(count, "feature string, toxic int, n long").groupBy("feature")
               .agg(F.sum(F.expr("n * toxic")).alias("hits"), F.sum(F.expr("n * (1 - toxic)")).alias("misses"))
-              .filter(F.col("hits") >= min_toxic))
+              .filter(F.col("hits") >= min(min_toxic, math.ceil(toxic / 4))))
     # how much commoner a feature is in toxic rows, weighed by how many have it
     lift = F.log((F.col("hits") + 0.5) / (toxic + 1)) - F.log((F.col("misses") + 0.5) / (clean + 1))
     chosen = (counts.withColumn("lift", lift).filter("lift > 1.5")
