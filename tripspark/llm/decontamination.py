@@ -177,7 +177,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window. Rows that share an id go together."""
-    leaked = (contamination(docs, benchmark).filter("contaminated")
-              .select(F.struct("doc_id").alias("_leaked")).distinct())
-    return docs.join(leaked, F.struct(docs["doc_id"]) == leaked["_leaked"], "left_anti")
+    """``docs`` without the texts that hold a benchmark window, whatever ids their rows have."""
+    text_key = F.xxhash64("text")
+    leaked = (contamination(docs.select(text_key.alias("doc_id"), "text"), benchmark).filter("contaminated")
+              .select(F.col("doc_id").alias("_leaked")).distinct())
+    return docs.join(leaked, text_key == F.col("_leaked"), "left_anti")

@@ -138,25 +138,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     the document's own included. Texts without words share the zero fingerprint. A null id is
     never the smallest unless a component has no other.
     """
+    return (_grouped(docs, shingle_words, radius)
+            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """doc_id, text_key (a hash of the text), fingerprint, root (one per component) and component_id."""
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(fingerprint(t, shingle_words)) for t in texts], dtype="int64")
 
-    marked = settle(docs.select("doc_id", prints("text").alias("fingerprint")), "fingerprints")
+    marked = settle(docs.select("doc_id", F.xxhash64("text").alias("text_key"), prints("text").alias("fingerprint")), "fingerprints")
     roots = connected_components(fingerprint_links(marked, radius)).withColumnRenamed("node", "fingerprint")
     least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     rooted = settle(least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")),
                     "fingerprint-roots")
     groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return (marked.join(groups.select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+    return marked.join(groups.select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near-duplicates of the document with the smallest id in each group.
+    """One document of each group of near-duplicates: that with the smallest id.
 
-    Rows that repeat the id that stays are near-duplicates only if their texts are; each stays.
+    Where several rows have that id, or no row has one, the text with the smallest hash stays, once.
     """
-    stays = (near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.struct("doc_id").alias("_stays")).distinct())
-    return docs.join(stays, F.struct(docs["doc_id"]) == stays["_stays"], "left_semi")
+    stays = (_grouped(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key"))
+             .select(F.struct("doc_id", "text_key").alias("_stays")))
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
+    return marked.join(stays, F.col("_row") == F.col("_stays"), "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
