@@ -22,7 +22,7 @@ from tripspark.session import broadcast_if_small
 
 MIN_DOCS, TOP_TERMS = 30, 50
 CHUNK_BYTES = 1 << 22
-BLOCK_CELLS = 1 << 18
+BLOCK_CELLS = 1 << 16
 """Sources times terms whose shares one task compares at a time."""
 GROUPS_TO_BROADCAST = 100_000
 
