@@ -8,10 +8,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_frames_match, duckdb_frame
-from tripspark.plans import demand, stage_jobs, trip_statistics, views, zones
+from tripspark.plans import demand, stage_jobs, travel, trip_statistics, views, zones
 from tripspark.plans.sql import available, load
 
-PLAN_MODULES = (trip_statistics, zones, stage_jobs, views, demand)
+PLAN_MODULES = (trip_statistics, zones, stage_jobs, views, demand, travel)
 
 
 def query_function(name):
