@@ -38,13 +38,16 @@ def fastest_routes(links: DataFrame) -> DataFrame:
     best = _stored(links.select("source", "target", "minutes", F.array("source", "target").alias("route"), F.lit(True).alias("improved")),
                    "zone-routes")
     while not best.filter("improved").isEmpty():
-        longer = (best.filter("improved").join(steps, F.col("target") == F.col("via")).filter("source <> next")
-                  .select("source", F.col("next").alias("target"), (F.col("minutes") + F.col("more")).alias("minutes"),
-                          F.concat("route", F.array("next")).alias("route")))
-        found = longer.groupBy("source", "target").agg(F.min_by(F.struct("minutes", "route"), "minutes").alias("new"))
-        better = F.coalesce(F.col("new.minutes") < F.coalesce("minutes", F.lit(float("inf"))), F.lit(False))
-        best = _stored(best.join(found, ["source", "target"], "full").select(
-            "source", "target", F.when(better, F.col("new.minutes")).otherwise(F.col("minutes")).alias("minutes"),
-            F.when(better, F.col("new.route")).otherwise(F.col("route")).alias("route"), better.alias("improved")), "zone-routes")
+        longer = (best.filter("improved").select("source", F.col("target").alias("via"), "minutes").join(steps, "via").filter("source <> next")
+                  .groupBy("source", F.col("next").alias("target"))
+                  .agg(F.min(F.col("minutes") + F.col("more")).alias("faster"), F.min_by("via", F.col("minutes") + F.col("more")).alias("via")))
+        # only routes that win take up their stops: those to the last zone but one, then the target
+        known = best.select("source", F.col("target").alias("via"), F.col("route").alias("stops"))
+        won = (longer.join(best, ["source", "target"], "left").filter("minutes IS NULL OR faster < minutes")
+               .join(known, ["source", "via"])
+               .select("source", "target", F.col("faster").alias("minutes"), F.concat("stops", F.array("target")).alias("route"), F.lit(True).alias("improved")))
+        won = _stored(won, "zone-routes")
+        kept = best.join(won.select("source", "target"), ["source", "target"], "left_anti").withColumn("improved", F.lit(False))
+        best = _stored(won.unionByName(kept), "zone-routes")
     direct = links.withColumnRenamed("minutes", "direct_minutes")
     return best.join(direct, ["source", "target"], "left").select("source", "target", "minutes", "direct_minutes", "route")
