@@ -67,3 +67,11 @@ def test_names_preview_and_stage_reader(spark, scratch):
     assert "Trip_Type" in buf.getvalue()
     df.write.parquet(f"{scratch}/stage")
     assert read_stage(spark, f"{scratch}/stage").count() == 1
+
+
+def test_cluster_settings_apply_off_this_machine():
+    from tripspark.session import CLUSTER_CONF, session_conf
+
+    assert session_conf("local[8]")["spark.sql.shuffle.partitions"] == "8"
+    assert CLUSTER_CONF.items() <= session_conf("spark://host:7077").items()
+    assert session_conf("yarn", 64)["spark.sql.shuffle.partitions"] == "64"

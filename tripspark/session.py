@@ -41,13 +41,18 @@ CLUSTER_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripspark",
+def session_conf(master: str, shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings for ``master``: those for a large cluster unless it is this machine."""
+    local = master.startswith("local") and not master.startswith("local-cluster")
+    conf = RECOMMENDED_CONF | ({"spark.sql.shuffle.partitions": "8"} if local else CLUSTER_CONF)
+    return conf | ({"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {})
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "tripspark",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    conf = session_conf(master, shuffle_partitions) | (extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
