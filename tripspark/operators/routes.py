@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.session import work_folder
+from tripspark.session import stored
 
 PLACES = 263
 """Zones above this number stand for unknown places."""
@@ -19,12 +19,6 @@ def zone_links(trips: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.avg("minutes").alias("minutes")))
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fastest_routes(links: DataFrame) -> DataFrame:
     """source, target, minutes, direct_minutes and route (zones in order) for every pair that a chain of links joins.
 
@@ -33,9 +27,9 @@ def fastest_routes(links: DataFrame) -> DataFrame:
     zones at most, so the work does not depend on the number of trips; each round is stored, so a
     lost executor never replays earlier ones.
     """
-    links = _stored(links, "zone-links")
+    links = stored(links, "zone-links")
     steps = links.select(F.col("source").alias("via"), F.col("target").alias("next"), F.col("minutes").alias("more"))
-    best = _stored(links.select("source", "target", "minutes", F.array("source", "target").alias("route"), F.lit(True).alias("improved")),
+    best = stored(links.select("source", "target", "minutes", F.array("source", "target").alias("route"), F.lit(True).alias("improved")),
                    "zone-routes")
     while not best.filter("improved").isEmpty():
         longer = (best.filter("improved").select("source", F.col("target").alias("via"), "minutes").join(steps, "via").filter("source <> next")
@@ -46,8 +40,8 @@ def fastest_routes(links: DataFrame) -> DataFrame:
         won = (longer.join(best, ["source", "target"], "left").filter("minutes IS NULL OR faster < minutes")
                .join(known, ["source", "via"])
                .select("source", "target", F.col("faster").alias("minutes"), F.concat("stops", F.array("target")).alias("route"), F.lit(True).alias("improved")))
-        won = _stored(won, "zone-routes")
+        won = stored(won, "zone-routes")
         kept = best.join(won.select("source", "target"), ["source", "target"], "left_anti").withColumn("improved", F.lit(False))
-        best = _stored(won.unionByName(kept), "zone-routes")
+        best = stored(won.unionByName(kept), "zone-routes")
     direct = links.withColumnRenamed("minutes", "direct_minutes")
     return best.join(direct, ["source", "target"], "left").select("source", "target", "minutes", "direct_minutes", "route")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.operators import geo
+from tripspark.operators.nearest import nearest_zone
 from tripspark.schema import COORDINATE_LAYOUTS, LAYOUTS_BY_NAME
 from tripspark.session import path_exists, work_folder
 from tripspark.sources.tables import read_layout, read_table
@@ -82,3 +85,12 @@ def assign_zones_grid(spark: SparkSession, data_dir: str, index_path: str | None
     cells = geo.index_cells(spark, index)
     trips = geo.assign_zone_grid(trips, index, "pickup_longitude", "pickup_latitude", "pickup_location_id", cells)
     return geo.assign_zone_grid(trips, index, "dropoff_longitude", "dropoff_latitude", "dropoff_location_id", cells)
+
+
+def nearest_zone_for_stray_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest zone, and how far it is, for every distinct trip end of the coordinate layouts that lies in no zone."""
+    vertices = read_table(spark, data_dir, "zone_vertices")
+    ends = [trip_points(read_layout(spark, data_dir, lay)).where(geo.valid_coordinates("longitude", "latitude")) for lay in COORDINATE_LAYOUTS]
+    placed = geo.assign_zone_exact(geo.project_points(reduce(DataFrame.union, ends).distinct()), vertices)
+    stray = placed.filter("location_id = -1").drop("location_id")
+    return nearest_zone(stray, vertices).select("longitude", "latitude", "location_id", F.col("distance").alias("distance_ft"))
