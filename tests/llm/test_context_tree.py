@@ -1,10 +1,13 @@
 """Context-tree weighting against a direct recursion."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tripspark.llm import context_tree
@@ -87,3 +90,30 @@ def test_against_direct_recursion(spark, monkeypatch, block_bytes, part_bytes):
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_blocks_need_no_more_memory_than_one():
+    keys = np.arange(20_000)
+    packed, n = context_tree._pack(keys), np.ones(len(keys), np.int64).tobytes()
+    parts = [0] * 500 + [3]
+
+    def sent():
+        for part in parts:
+            yield pd.DataFrame({"part": [part], "keys": [packed], "n": [n]})
+
+    def asking():
+        yield pd.DataFrame({"block": [None], "part": [0], "keys": [packed], "values": [keys.astype(np.float32).tobytes()]})
+        for block in range(500):
+            yield pd.DataFrame({"block": [block], "part": [0], "keys": [context_tree._pack(keys[block::7])], "values": [None]})
+
+    tracemalloc.start()
+    totals = [(r.part, r.keys, np.frombuffer(r.n, np.int64)) for rows in context_tree.add_counts(sent()) for r in rows.itertuples()]
+    answered = 0
+    for rows in context_tree.answer_blocks(asking()):
+        for r in rows.itertuples():
+            assert np.array_equal(np.frombuffer(r.values, np.float32), keys[r.block::7])
+            answered += 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(part, own == packed, set(n.tolist())) for part, own, n in totals] == [(0, True, {500}), (3, True, {1})]
+    assert answered == 500 and peak < 100e6  # all blocks' keys and counts together take 160 MB
