@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tripspark.llm import source_audit
 from tripspark.llm.source_audit import source_divergence
@@ -61,3 +63,16 @@ def test_packed_terms_sort_like_bytes():
     start = np.cumsum(length) - length
     order = source_audit.radix_order([source_audit.pack(data, start + at, length - at) for at in (0, 8)])
     assert [terms[i] for i in order] == sorted(terms)
+
+
+def test_counts_are_merged_and_travel_once(spark, monkeypatch):
+    docs = [(f"the same words {'ab'[i % 2]}", "en", "ab"[i % 2]) for i in range(400)]
+    df = spark.createDataFrame(docs, "text string, lang string, source string").coalesce(1)
+    monkeypatch.setattr(source_audit, "CHUNK_BYTES", 100)
+    batches = df.select("lang", "source", "text").toArrow().to_batches()
+    assert sum(b.num_rows for b in source_audit.merge_counts(source_audit._count(iter(batches)))) == 10
+    counts = source_audit.term_counts(df)
+    by_lang = counts.withColumn("all", F.sum("docs").over(Window.partitionBy("lang", "term")))
+    assert {(r.source, r.term, r.n, r.all) for r in by_lang.collect()} >= {("a", "same", 200, 400), ("b", "b", 200, 200), ("a", "", 0, 0)}
+    assert by_lang._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert by_lang._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
