@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from tripspark.llm import secret_scan
 from tripspark.llm.secret_scan import AFTER, INSIDE, STEP, CharCNN, candidates, find_secrets, train
 
 PATTERNS = [("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 12),
@@ -79,3 +80,22 @@ def test_without_findings_only_patterns_report(spark):
 
 def test_candidates_are_code_point_runs():
     assert candidates("é abcdefghijkl, short ABC_DEF-123=x.")[0] == [(2, 14), (22, 36)]
+
+
+def test_every_window_is_learned_from_or_held_out(spark, monkeypatch):
+    # words and passwords are random letters made up for the test
+    rng = np.random.default_rng(2)
+    value = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvw"), n))
+    docs = [(i, f"the {value(20)} of {value(16)} {'password=' + value(14) if i % 4 == 0 else ''}") for i in range(6000)]
+    seen, learned = [], []
+    monkeypatch.setattr(secret_scan, "SHARD_ROWS", 4000)
+    monkeypatch.setattr(secret_scan, "ROUND_ROWS", 1000)
+    restore, calibrate = CharCNN.restore, CharCNN.calibrate
+    monkeypatch.setattr(CharCNN, "restore", lambda self, state, steps: (learned.append(steps), restore(self, state, steps))[1])
+    monkeypatch.setattr(CharCNN, "calibrate", lambda self, z, truth, n, recall: (seen.append(n.sum()), calibrate(self, z, truth, n, recall))[1])
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    windows = secret_scan.labelled_windows(df).count()
+    model = train(df)
+    assert windows > 13_000 and 0.18 * windows < seen[0] < 0.22 * windows
+    assert learned == [7 * i for i in range(1, 9)]  # batches of 128 or more: 8000 windows for each of 3 networks
+    assert model.threshold <= 1
