@@ -1,6 +1,7 @@
 """Context-tree weighting against a direct recursion."""
 
 import math
+import sys
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -92,6 +93,43 @@ def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_words_of_any_length_and_script():
+    texts = ["", " \t", "Word word\x0bWORD\x1cword", "a b\0 b a\0", "é É\u00a0é \u2028", "x" * 64 + " " + "x" * 65 + " " + "X" * 65,
+             "12345678 123456789 12345678\0 1234567812345678"]
+    texts = [t.encode() for t in texts]
+    found = context_tree.words(texts)
+    want = [Counter(t.lower().split() + [None]) for t in texts]
+    got = [Counter() for _ in texts]
+    for key, owners in zip(found.keys.tolist(), np.split(found.owner, found.first[1:])):
+        for i in owners.tolist():
+            got[i][key] += 1
+    name = {}  # one key for each word, the same in all texts
+    for text, mine, keys in zip(texts, want, got):
+        assert sorted(mine.values()) == sorted(keys.values())
+        for word in mine:
+            alone = set(context_tree.words([word or b""]).keys.tolist()) - ({context_tree.END_WORD} if word else set())
+            assert alone <= set(keys) and name.setdefault(word, alone) == alone
+    assert len(set().union(*name.values())) == len(name)
+
+
+def test_a_block_is_counted_and_scored_without_a_step_per_word():
+    rng = np.random.default_rng(1)
+    texts = [" ".join(map(str, rng.integers(0, 50_000, 500).tolist())).encode() for _ in range(300)]
+    steps = 0
+
+    def count(frame, event, arg):
+        nonlocal steps
+        steps += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        keys, counts = context_tree.block_keys(texts, np.ones(len(texts), bool))
+    finally:
+        sys.setprofile(None)
+    assert counts[keys < 0].sum() == 300 * 501
+    assert steps < 10_000  # the texts have 150,000 words
+
+
 def test_many_blocks_need_no_more_memory_than_one():
     keys = np.arange(20_000)
     packed, n = context_tree._pack(keys), np.ones(len(keys), np.int64).tobytes()
