@@ -99,3 +99,11 @@ def test_every_window_is_learned_from_or_held_out(spark, monkeypatch):
     assert windows > 13_000 and 0.18 * windows < seen[0] < 0.22 * windows
     assert learned == [7 * i for i in range(1, 9)]  # batches of 128 or more: 8000 windows for each of 3 networks
     assert model.threshold <= 1
+
+
+def test_rounds_do_not_shuffle_the_windows_again(spark, monkeypatch):
+    next_shuffles, restore = [], CharCNN.restore
+    monkeypatch.setattr(CharCNN, "restore", lambda self, *state: (next_shuffles.append(spark.sparkContext._jsc.sc().newShuffleId()), restore(self, *state))[1])
+    train(spark.createDataFrame(rows(), "doc_id long, text string"))
+    assert len(next_shuffles) == secret_scan.ROUNDS
+    assert (np.diff(next_shuffles) == 1).all()  # asking for an id takes one

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -214,7 +215,7 @@ def train(docs: DataFrame, recall: float = 0.99) -> CharCNN:
     place = F.pmod(F.xxhash64("window"), F.lit(5 * shards))  # a fifth is held out, in parts below zero
     packed = settle(windows.withColumn("part", F.when(place < shards, -1 - place).otherwise(place % shards)).groupBy("part")
                     .applyInPandas(pack, "part long, windows binary, labels binary"), "secret-shards")
-    own_rows = packed.filter("part >= 0").repartition(shards)
+    own_rows = packed.filter("part >= 0").repartition(shards).persist(StorageLevel.DISK_ONLY)  # dealt out once for all rounds
     for turn in range(ROUNDS):
         def learn(batches: Iterator[pd.DataFrame], start: CharCNN = model, turn: int = turn) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -229,6 +230,7 @@ def train(docs: DataFrame, recall: float = 0.99) -> CharCNN:
         if learned:
             states = np.stack([np.frombuffer(r.state, np.float32) for r in learned])
             model.restore(np.average(states, 0, [r.n for r in learned]), max(r.steps for r in learned))
+    own_rows.unpersist()
 
     def held_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
