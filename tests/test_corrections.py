@@ -46,3 +46,17 @@ def test_only_changed_years_are_replaced(spark, odd_dir, scratch):
     assert rows(read_years(spark, clean, kept.schema)) == rows(kept)
     again = merge_delivery(delivered, *stores)
     assert again.filter("replaced OR removed + added > 0").isEmpty() and again.count() == len(report)
+
+
+def test_a_delivery_is_worked_out_once(spark, odd_dir, scratch):
+    trips = read_common_trips(spark, odd_dir).filter("year(pickup_datetime) = 2014")
+    put_years(trips, f"{scratch}/trips")
+    made = spark.sparkContext.accumulator(0)
+
+    def corrected(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch.assign(fare_amount=batch["fare_amount"] + 1)
+
+    report = merge_delivery(trips.mapInPandas(corrected, trips.schema), f"{scratch}/trips", f"{scratch}/clean").collect()
+    assert all(r["replaced"] for r in report) and made.value == sum(r["rows_after"] for r in report) == trips.count()

merge_corrected_trips: work out a delivery once

Symptom: the merge read its input many times; over 2.1 million trips it read 30.9 million rows.
Evidence: four steps (the years delivered, the comparison, the clean trips, the stored trips) each worked the delivery out again, with its filters and its removal of repeated rows.
Fix: the delivery is written to the work folder first, and every step reads that copy.
Effect: at 1 GB of input CPU 616 -> 561 s, shuffle 1.50 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2209 -> 1670 s, shuffle 8.90 -> 6.29 GB, spill 1.62 -> 2.34 GB, read 38.39 -> 19.41 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 885 -> 1174 MB; with hot keys, at 1 GB of input CPU 633 -> 474 s, shuffle 1.50 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripspark.operators.cleaning import clean_trips
 from tripspark.schema import CLEAN_COLUMNS
-from tripspark.session import matching_paths
+from tripspark.session import matching_paths, stored
 from tripspark.sources.sinks import write_stage
 from tripspark.sources.stages import current_generation, read_part, write_parts
 
@@ -72,9 +72,9 @@ def merge_delivery(delivered: DataFrame, trips_root: str, clean_root: str) -> Da
     Returns a row per company year delivered: taxi_company, year, rows_before, removed, added,
     rows_after and replaced. Only these years are read. The clean trips are replaced first: if the
     job stops between the two, the next run finds the same changes and does both. Merging the
-    same delivery again changes nothing.
+    same delivery again changes nothing. The delivery is worked out once and stored, since every step reads it.
     """
-    spark = delivered.sparkSession
+    spark, delivered = delivered.sparkSession, stored(delivered, "delivered-trips")
     company_year = (F.col("taxi_company"), F.year("pickup_datetime").alias("year"))
     years = [tuple(r) for r in delivered.select(*company_year).distinct().collect()]  # a row per company year, as below
     changes = count_changes(read_years(spark, trips_root, delivered.schema, years), delivered).collect()
