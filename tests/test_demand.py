@@ -50,3 +50,19 @@ def test_rolling_quantiles_within_one_percent_of_the_ranks(spark, odd_dir, scrat
     days = summaries.quantiles_between(stored, dt.date(2012, 1, 1), dt.date(2014, 12, 31), [0.5]).toPandas()
     inside = trips[trips["date"].map(lambda d: 2012 <= d.year <= 2014)]
     assert set(days["trips"]) == {len(inside)}
+
+
+def test_daily_summaries_leave_out_missing_values_and_hold_each_trip_once(spark):
+    nan, days = float("nan"), [dt.datetime(2016, 3, 1, 10), dt.datetime(2016, 3, 2, 10), None]
+    rows = [("a", days[0], 1.0, 5.0), ("a", days[0], 1.0, 5.0), ("a", days[0], None, 7.0), ("a", days[0], nan, nan),
+            ("a", days[1], nan, 4.0), (None, days[1], None, None), ("b", days[2], 2.0, None)]
+    df = spark.createDataFrame(rows, "area string, pickup_datetime timestamp_ntz, trip_distance double, total_amount double")
+    daily = summaries.daily_summaries(df.withColumn("dropoff_datetime", F.expr("pickup_datetime + INTERVAL 60 SECOND")), ["area"])
+    first, second = (day.date() for day in days[:2])
+    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
+    assert {tuple(r) for r in daily.select("date", "area", "measure", "trips", median).collect()} == {
+        (first, "a", "duration_s", 4, 60.0), (first, "a", "trip_distance", 2, 1.0), (first, "a", "total_amount", 3, 5.0),
+        (second, "a", "duration_s", 1, 60.0), (second, "a", "total_amount", 1, 4.0), (second, None, "duration_s", 1, 60.0),
+        (None, "b", "trip_distance", 1, 2.0)}
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan[plan.index("Aggregate"):]
